@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it has at most this many rows.
+DEFAULT_BROADCAST_ROWS = 200_000
+
+
+def small_dimension(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``df`` marked for broadcast if it holds at most ``max_rows`` rows.
+
+    The check is a bounded scan (``limit(max_rows + 1).count()``), so it costs at
+    most ``max_rows`` rows however large the table turns out to be. Above the
+    bound the join is left to the optimizer, which shuffles both sides.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
