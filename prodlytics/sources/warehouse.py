@@ -53,8 +53,9 @@ def overwrite_partitions(df: DataFrame, path: str, column: str,
              .partitionBy(column).format(fmt).save(path))
         empty = df.limit(0).drop(column)
         for v in values:
-            if v not in present:
-                empty.write.mode("overwrite").format(fmt).save(partition_path(path, column, v))
+            target = partition_path(path, column, v)
+            if v not in present and path_exists(df.sparkSession, target):
+                empty.write.mode("overwrite").format(fmt).save(target)
     finally:
         df.unpersist()
 
