@@ -1,0 +1,26 @@
+"""Every job with reference SQL returns exactly what the SQL states, on two data sets."""
+
+import importlib
+
+import pytest
+
+from prodlytics.plans import reference_sql, reference_sql_names
+from tests.oracle import assert_same, data_dir
+
+MODULES = ["devices", "labels", "funnel", "renewal", "marts", "imports", "quality"]
+
+
+def job(name):
+    for m in MODULES:
+        mod = importlib.import_module(f"prodlytics.plans.{m}")
+        if hasattr(mod, name):
+            return getattr(mod, name)
+    raise LookupError(name)
+
+
+@pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_job_matches_reference_sql(spark, name, dataset):
+    base = data_dir(dataset)
+    df = job(name)(spark, base)
+    assert_same(df, base, reference_sql(name))
