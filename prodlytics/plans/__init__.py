@@ -20,15 +20,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _HERE = Path(__file__).parent
+_FOLDERS = (_HERE, _HERE.parent / "streaming")
 
 
 def reference_sql(name: str) -> str:
     """DuckDB SQL stating what job ``name`` returns."""
-    return (_HERE / f"{name}.sql").read_text()
+    for folder in _FOLDERS:
+        p = folder / f"{name}.sql"
+        if p.exists():
+            return p.read_text()
+    raise FileNotFoundError(name)
 
 
 def reference_sql_names() -> list[str]:
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
 
 
 def latest_day(df: DataFrame, column: str = "day") -> date:

@@ -7,12 +7,13 @@ import pytest
 from prodlytics.plans import reference_sql, reference_sql_names
 from tests.oracle import assert_same, data_dir
 
-MODULES = ["devices", "labels", "funnel", "renewal", "marts", "imports", "quality"]
+MODULES = ["plans.devices", "plans.labels", "plans.funnel", "plans.renewal", "plans.marts",
+           "plans.imports", "plans.quality", "streaming.jobs"]
 
 
 def job(name):
     for m in MODULES:
-        mod = importlib.import_module(f"prodlytics.plans.{m}")
+        mod = importlib.import_module(f"prodlytics.{m}")
         if hasattr(mod, name):
             return getattr(mod, name)
     raise LookupError(name)
