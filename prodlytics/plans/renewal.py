@@ -140,3 +140,63 @@ def upcoming_expiries(spark: SparkSession, base_dir: str, taken_on: date | None
     snaps = load_table(spark, base_dir, "member_snapshots")
     return rn.upcoming_expiries(snaps, load_table(spark, base_dir, "code_lookup"), taken_on,
                                 horizon_days)
+
+
+SNAPSHOT_SCHEMA_COLUMNS = ["id", "uid", "vip_type", "endtime", "status", "base_info", "mobile",
+                           "spread_origin", "inputtime", "updatetime", "pay_mode"]
+# Code columns imported as text, so multi-valued small integers are never read as booleans.
+MEMBER_CODE_COLUMNS = ["vip_type", "status", "pay_mode"]
+ORDER_CODE_COLUMNS = ["type", "status", "pay_type", "open_type", "pay_method", "pay_origin"]
+
+
+def renewal_daily_chain(spark: SparkSession, members: DataFrame, orders: DataFrame,
+                        code_lookup: DataFrame, run_date: date, root: str,
+                        lookback_days: int = 8, n: int = 4) -> DataFrame:
+    """The daily renewal chain for run date D, over the operational tables given.
+
+    1. Import members, orders and channels as full replicas (range-split readers,
+       code columns as text, control characters removed) and list code domains.
+    2. Capture today's member snapshot as partition D of ``root/snapshots``,
+       labelled with the day it was taken.
+    3. Recompute the cohorts of expiry days D-``lookback_days``..D-1, whose
+       order windows may still have changed, and replace those partitions of
+       ``root/cohorts``; older partitions stay.
+    4. Replace the serving rows dated D-``lookback_days`` or later.
+
+    Every step replaces what it writes, so a rerun after a failure at any step
+    gives the same tables. Returns the recomputed cohort rows.
+    """
+    from prodlytics.operators.prepare import code_domains, normalize_import
+    from prodlytics.sources.imports import split_copy
+    from prodlytics.sources.serving import publish_since_table
+    from prodlytics.sources.warehouse import overwrite_partition, overwrite_table
+
+    replicas = {}
+    for name, df, key, codes in (("members", members, "id", MEMBER_CODE_COLUMNS),
+                                 ("sub_orders", orders, "id", ORDER_CODE_COLUMNS),
+                                 ("code_lookup", code_lookup, "code", [])):
+        path = f"{root}/replicas/{name}"
+        overwrite_table(normalize_import(split_copy(df, key, n), codes), path)
+        replicas[name] = read_table(spark, path)
+    domains = (code_domains(replicas["members"], "members", MEMBER_CODE_COLUMNS)
+               .unionByName(code_domains(replicas["sub_orders"], "sub_orders", ORDER_CODE_COLUMNS)))
+    overwrite_table(domains, f"{root}/checks/code_domains")
+
+    snap_path = f"{root}/snapshots"
+    snapshot = rn.member_snapshot(replicas["members"], run_date)
+    overwrite_partition(snapshot, snap_path, "snapshot_date", run_date)
+
+    start = run_date - timedelta(days=lookback_days)
+    end = run_date - timedelta(days=1)
+    snaps = read_table(spark, snap_path, _snapshot_schema())
+    cohorts = rn.renewal_cohorts(snaps, replicas["code_lookup"], replicas["sub_orders"],
+                                 start, end, WINDOW_DAYS).select(*rn.COHORT_COLUMNS)
+    write_cohorts(cohorts, f"{root}/cohorts", start, end)
+    stored = read_cohorts(spark, f"{root}/cohorts", start, end)
+    publish_since_table(stored, f"{root}/serving", "stat_date", start)
+    return stored
+
+
+def _snapshot_schema() -> T.StructType:
+    from prodlytics.sources.tables import SCHEMAS
+    return SCHEMAS["member_snapshots"]

@@ -72,3 +72,17 @@ def publish_catalog(df: DataFrame, table: str, mode: str = "append", n: int = 8)
         body.write.insertInto(table, overwrite=True)
     else:
         raise ValueError(f"unknown publish mode {mode!r}")
+
+
+def publish_since_table(df: DataFrame, path: str, date_column: str, since) -> None:
+    """File-table form of :func:`publish_since`: replace every partition dated on or after
+    ``since`` with the rows of ``df`` dated so, clearing such partitions ``df`` lacks."""
+    from prodlytics.sources.warehouse import overwrite_partitions, path_exists
+
+    spark = df.sparkSession
+    rows = df.where(F.col(date_column) >= F.lit(since))
+    values = {r[0] for r in rows.select(date_column).distinct().collect()}
+    if path_exists(spark, path):
+        old = spark.read.parquet(path).where(F.col(date_column) >= F.lit(since))
+        values |= {r[0] for r in old.select(date_column).distinct().collect()}
+    overwrite_partitions(rows, path, date_column, sorted(values))
