@@ -91,8 +91,14 @@ def _latest_valued(value: Column, day: Column, least: bool) -> Column:
 
 
 def device_state_latest(launch_rows: DataFrame, as_of: date) -> DataFrame:
-    """Closed form of the daily fold as of ``as_of``, in one aggregation."""
-    days = device_days(launch_rows.where(F.col("day") <= F.lit(as_of)))
+    """Closed form of the daily fold as of ``as_of``, in one aggregation (one shuffle).
+
+    ``max((day, version))`` over the raw launches is the greatest version of the
+    latest day that has one, and ``min((-day, product))`` the least product id of
+    the latest such day, so no per-day pre-aggregation is needed; both combine
+    map-side, which keeps a hot device to one row per task before the shuffle.
+    """
+    days = launch_rows.where(F.col("day") <= F.lit(as_of))
     return (days.groupBy(*KEY)
             .agg(F.min("day").alias("first_active"), F.max("day").alias("last_active"),
                  _latest_valued(F.col("product_id"), F.col("day"), True).alias("product_id"),

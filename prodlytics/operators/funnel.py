@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodlytics.functions.codes import FAILED, SITES, SUCCEEDED, UNPAID, site_from_code
-from prodlytics.functions.timecols import epoch_day
+from prodlytics.functions.timecols import epoch_bounds, epoch_day
 
 FUNNEL_COLUMNS = ["stat_date", "show_date", "date_type", "product", "site_type", "plan_num",
                   "plan_user_num", "checkout_num", "checkout_user_num", "generate_num",
@@ -148,8 +148,8 @@ def funnel(web: DataFrame, orders: DataFrame, rules, start, end, grain: str,
     web step rows and orders."""
     w = web.where(F.col("day").between(F.lit(start), F.lit(end)))
     steps = web_steps(w, [], rules.web_site(), rules.is_plan(), rules.is_checkout())
-    day = epoch_day("inputtime")
-    o = rules.orders(orders).where(day.between(F.lit(start), F.lit(end)))
+    lo, hi = epoch_bounds(start, end)
+    o = rules.orders(orders).where(F.col("inputtime").between(lo, hi - 1))
     outcomes = order_outcomes(o, [])
     show = start.isoformat() if grain == "day" else f"{start.isoformat()}~{end.isoformat()}"
     out = with_rates(steps.join(outcomes, "site_type"))
@@ -166,10 +166,10 @@ def daily_funnel(web: DataFrame, orders: DataFrame, rules: SiteCodeRules, produc
     o = rules.orders(orders).withColumn("day", epoch_day("inputtime"))
     if start is not None:
         w = w.where(F.col("day") >= F.lit(start))
-        o = o.where(F.col("day") >= F.lit(start))
+        o = o.where(F.col("inputtime") >= F.lit(epoch_bounds(start, start)[0]))
     if end is not None:
         w = w.where(F.col("day") <= F.lit(end))
-        o = o.where(F.col("day") <= F.lit(end))
+        o = o.where(F.col("inputtime") < F.lit(epoch_bounds(end, end)[1]))
     steps = web_steps(w, ["day"], rules.web_site(), rules.is_plan(), rules.is_checkout(),
                       visitor="wsid")
     outcomes = order_outcomes(o, ["day"], count_rows=True)
