@@ -5,6 +5,7 @@ The default run date of each job is the latest day present in the client log.
 
 from __future__ import annotations
 
+import uuid
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,7 +136,8 @@ def _state_for(spark: SparkSession, base_dir: str, day: date) -> DataFrame:
 
 
 def device_period_reports(spark: SparkSession, base_dir: str, run_date: date | None = None,
-                          state_path: str | None = None) -> DataFrame:
+                          state_path: str | None = None,
+                          serving_root: str | None = None) -> DataFrame:
     """New and active devices for the day, week and month reports of D.
 
     Day reports read state D; week and month reports read state D-1 so that
@@ -158,23 +160,50 @@ def device_period_reports(spark: SparkSession, base_dir: str, run_date: date | N
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
+    out = out.persist()
+    publish_reports(out, serving_root or work_path(spark, "serving_device_reports"))
     return out
 
 
+def publish_reports(reports: DataFrame, serving_root: str) -> None:
+    """Append report rows to the serving tables, one per (metric, grain).
+
+    Each table is the folder ``metric=<m>/grain=<g>`` under ``serving_root``;
+    one write appends to all of them. A retried run appends the rows again.
+    """
+    reports.write.mode("append").partitionBy("metric", "grain").parquet(serving_root)
+
+
+def replace_product_rows(reports: DataFrame, serving_root: str,
+                         dev_types: list[str] | None = None) -> None:
+    """Replace the rows of the given device types (default: those in ``reports``) in the
+    serving tables of each (metric, grain), leaving other device types' rows."""
+    rows = reports if dev_types is None else reports.where(F.col("dev_type").isin(dev_types))
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("metric", "grain", "dev_type").parquet(serving_root))
+
+
 def device_history_backfill(spark: SparkSession, base_dir: str, run_date: date | None = None,
-                            state_path: str | None = None) -> DataFrame:
+                            state_path: str | None = None, serving_root: str | None = None,
+                            dev_types: list[str] | None = None) -> DataFrame:
     """New, last-seen and first-active totals for every past day, week and month."""
     d = _run_date(spark, base_dir, run_date)
     state = read_state(spark, state_path, d) if state_path else _state_for(spark, base_dir, d)
-    return dev.history_counts(state)
+    counts = dev.history_counts(state).persist()
+    replace_product_rows(counts, serving_root or work_path(spark, "serving_device_history"),
+                         dev_types)
+    return counts
 
 
 def installed_base_daily(spark: SparkSession, base_dir: str, run_date: date | None = None,
-                         state_path: str | None = None) -> DataFrame:
+                         state_path: str | None = None,
+                         serving_path: str | None = None) -> DataFrame:
     """Every device ever seen up to D, by type and version, stamped D."""
     d = _run_date(spark, base_dir, run_date)
     state = read_state(spark, state_path, d) if state_path else _state_for(spark, base_dir, d)
-    return dev.installed_base(state, d)
+    totals = dev.installed_base(state, d).persist()
+    totals.write.mode("append").parquet(serving_path or work_path(spark, "serving_device_totals"))
+    return totals
 
 
 def installed_base_cumulative(spark: SparkSession, base_dir: str,
@@ -195,11 +224,9 @@ def client_registry_reports(spark: SparkSession, base_dir: str, run_date: date |
     path = registry_path or work_path(spark, "client_registry")
     log = load_table(spark, base_dir, "client_log")
     overwrite_partition(dev.client_registry(log, d), path, "day", d, fmt="orc")
-    if table_name:
-        register_table(spark, table_name, path, "orc")
-        registry = spark.table(table_name).where(F.col("day") == F.lit(d))
-    else:
-        registry = read_table(spark, path, REGISTRY_SCHEMA, "orc").where(F.col("day") == F.lit(d))
+    name = table_name or f"client_registry_{uuid.uuid4().hex[:8]}"
+    register_table(spark, name, path, "orc")
+    registry = spark.table(name).where(F.col("day") == F.lit(d))
     return dev.registry_reports(registry, d)
 
 
