@@ -31,7 +31,7 @@ def _classifier(numeric: list[str], categorical: list[str], label: str = "label"
                             outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categorical],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=40, maxDepth=4,
+    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=25, maxDepth=4,
                         stepSize=0.1, subsamplingRate=0.8, seed=SEED)
     return Pipeline(stages=[*indexers, encoder, assembler, gbt])
 

@@ -37,9 +37,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the cluster names for checkpoints.
 
     Reads ``spark.checkpoint.dir`` from the session, then the context's
-    checkpoint directory. Only when neither is set (a local run or a test)
-    does it create a folder of its own and register it as the checkpoint
-    directory, so later ``checkpoint()`` calls land in the same place.
+    checkpoint directory. Only when neither is set and the session runs in
+    local mode (a test or a laptop run) does it create a folder of its own and
+    register it as the checkpoint directory; on a cluster it refuses, since a
+    machine-local folder is not visible to executors.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -48,6 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     local = tempfile.mkdtemp(prefix="prodlytics-work-")
     sc.setCheckpointDir(local)
     return sc.getCheckpointDir().rstrip("/")
