@@ -325,3 +325,13 @@ def approx_daily_devices(launch_rows: DataFrame, rsd: float = 0.01) -> DataFrame
     return (launch_rows.groupBy("day", "dev_type")
             .agg(F.count(F.lit(1)).alias("launches"),
                  F.approx_count_distinct("devid", rsd).alias("devices")))
+
+
+def daily_active_devices(launch_rows: DataFrame) -> DataFrame:
+    """Distinct launching devices per day, type and the greatest version each launched that
+    day: past daily actives, which the last-seen backfill of one state cannot give."""
+    per_device = (launch_rows.groupBy("day", *KEY)
+                  .agg(F.max("app_version").alias("app_version"))
+                  .where(F.col("app_version").isNotNull()))
+    return per_device.groupBy("day", "dev_type", "app_version").agg(
+        F.count(F.lit(1)).alias("devices"))

@@ -236,3 +236,14 @@ def member_snapshot(members: DataFrame, taken_on: date, label_offset_days: int =
     cols = ["id", "uid", "vip_type", "endtime", "status", "base_info", "mobile", "spread_origin",
             "inputtime", "updatetime", "pay_mode"]
     return members.select(*cols, F.lit(label).alias("snapshot_date"))
+
+
+def channel_rates(cohorts: DataFrame, term: str | None = None) -> DataFrame:
+    """Monthly renewals and rate per channel and expiring term (ratio of sums), to compare
+    how members acquired through each channel renew."""
+    c = cohorts if term is None else cohorts.where(F.col("expire_time_type") == term)
+    g = (c.withColumn("stat_month", F.date_format("stat_date", "yyyy-MM"))
+         .groupBy("stat_month", "channel", "expire_time_type")
+         .agg(F.sum("expire_user").cast("long").alias("expire_user"),
+              F.sum("renew_user").cast("long").alias("renew_user")))
+    return g.withColumn("renew_rate", _ratio(F.col("renew_user"), F.col("expire_user")))

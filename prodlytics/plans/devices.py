@@ -258,3 +258,8 @@ def partition_overwrite_rerun(spark: SparkSession, base_dir: str,
     overwrite_partition(dev.device_state(launches, days[1]), path, "day", days[1])
     overwrite_partition(dev.device_state(launches.limit(0), days[2]), path, "day", days[2])
     return read_table(spark, path, STATE_SCHEMA)
+
+
+def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Past daily active devices by type and version, for every day of the log."""
+    return dev.daily_active_devices(_launches(spark, base_dir))

@@ -133,6 +133,12 @@ def renewal_mix_daily(spark: SparkSession, base_dir: str, day: date | None = Non
     return rn.renewal_mix(cohorts, "day", day, term, channels, tiers)
 
 
+def renewal_rates_by_channel(spark: SparkSession, base_dir: str, start: date | None = None,
+                             end: date | None = None) -> DataFrame:
+    """Monthly renewal counts and rate per channel and expiring term."""
+    return rn.channel_rates(compute_cohorts(spark, base_dir, start, end))
+
+
 def upcoming_expiries(spark: SparkSession, base_dir: str, taken_on: date | None = None,
                       horizon_days: int = 30) -> DataFrame:
     """Paying members of snapshot ``taken_on`` (default the latest) due in the next 30 days."""
