@@ -6,9 +6,9 @@ applies operators, writes what the job writes, and returns the result as a
 DataFrame. Jobs that write take target paths as arguments; when none is given
 they write under a fresh folder of the shared checkpoint root.
 
-Reference SQL for a job, where its result can be stated in SQL, sits beside
+SQL stating a job's result, where SQL can state it, sits beside
 the job's module as ``<job>.sql`` (DuckDB dialect, over views named after the
-input tables) and is loaded with :func:`reference_sql`.
+input tables) and is loaded with :func:`result_sql`.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ _HERE = Path(__file__).parent
 _FOLDERS = (_HERE, _HERE.parent / "streaming")
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """DuckDB SQL stating what job ``name`` returns."""
     for folder in _FOLDERS:
         p = folder / f"{name}.sql"
@@ -32,7 +32,7 @@ def reference_sql(name: str) -> str:
     raise FileNotFoundError(name)
 
 
-def reference_sql_names() -> list[str]:
+def result_sql_names() -> list[str]:
     return sorted(p.stem for folder in _FOLDERS for p in folder.glob("*.sql"))
 
 

@@ -9,7 +9,7 @@ from prodlytics.sources.warehouse import overwrite_partition
 from tests.oracle import data_dir
 from tests.rows import client_log, launch
 
-D1, D2, D3 = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
+DAY1, DAY2, DAY3 = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
 
 
 def state_of(df, devid):
@@ -17,42 +17,42 @@ def state_of(df, devid):
 
 
 def test_two_versions_in_a_day_give_one_row(spark):
-    log = client_log(spark, [launch("a", D1, "9.0"), launch("a", D1, "9.1")])
-    prev = dev.device_state(dev.launches(log.limit(0)), D1 - timedelta(days=1))
-    rows = dev.advance_device_state(prev, dev.launches(log), D1).collect()
+    log = client_log(spark, [launch("a", DAY1, "9.0"), launch("a", DAY1, "9.1")])
+    prev = dev.device_state(dev.launches(log.limit(0)), DAY1 - timedelta(days=1))
+    rows = dev.advance_device_state(prev, dev.launches(log), DAY1).collect()
     assert len(rows) == 1 and rows[0].app_version == "9.1"
 
 
 def test_full_build_and_fold_disagree_only_on_version(spark):
-    log = client_log(spark, [launch("a", D1, "9.1"), launch("a", D2, "10.0"), launch("a", D3)])
-    full = dev.device_state(dev.launches(log), D3).first()
-    fold = dev.device_state_latest(dev.launches(log), D3).first()
+    log = client_log(spark, [launch("a", DAY1, "9.1"), launch("a", DAY2, "10.0"), launch("a", DAY3)])
+    full = dev.device_state(dev.launches(log), DAY3).first()
+    fold = dev.device_state_latest(dev.launches(log), DAY3).first()
     assert full.app_version == "9.1" and fold.app_version == "10.0"
-    assert (full.first_active, full.last_active) == (fold.first_active, fold.last_active) == (D1, D3)
+    assert (full.first_active, full.last_active) == (fold.first_active, fold.last_active) == (DAY1, DAY3)
 
 
 def test_odd_ids_are_distinct_devices_and_null_ids_are_dropped(spark):
     # Made-up device ids for the test: case, padding and Unicode form differ.
     ids = ["ab", "AB", "ab ", "café", "café", None, "0" * 32, "0" * 32]
-    log = client_log(spark, [launch(i, D1, "1.0") for i in ids])
-    st = dev.device_state(dev.launches(log), D1)
+    log = client_log(spark, [launch(i, DAY1, "1.0") for i in ids])
+    st = dev.device_state(dev.launches(log), DAY1)
     assert st.count() == 6
 
 
 def test_fold_equals_closed_form_over_days(spark):
     log = client_log(spark, [
-        launch("a", D1, "9.0", "7"), launch("a", D2, None, "3"), launch("b", D2, "1.0"),
-        launch("c", D3, None), launch("a", D3, "8.0"), launch("b", D3, "0.9", "5"),
-        launch(None, D3, "9.9")])
+        launch("a", DAY1, "9.0", "7"), launch("a", DAY2, None, "3"), launch("b", DAY2, "1.0"),
+        launch("c", DAY3, None), launch("a", DAY3, "8.0"), launch("b", DAY3, "0.9", "5"),
+        launch(None, DAY3, "9.9")])
     launches = dev.launches(log)
-    state = dev.device_state_latest(launches, D1)
-    for d in (D2, D3):
+    state = dev.device_state_latest(launches, DAY1)
+    for d in (DAY2, DAY3):
         state = dev.advance_device_state(state, launches, d)
-    want = sorted(dev.device_state_latest(launches, D3).collect())
+    want = sorted(dev.device_state_latest(launches, DAY3).collect())
     assert sorted(state.collect()) == want
-    series = dev.device_state_series(launches, D1, D3)
-    assert sorted(series.where(F.col("day") == D3).collect()) == want
-    assert series.where(F.col("day") == D2).count() == 2
+    series = dev.device_state_series(launches, DAY1, DAY3)
+    assert sorted(series.where(F.col("day") == DAY3).collect()) == want
+    assert series.where(F.col("day") == DAY2).count() == 2
 
 
 def test_weekly_active_needs_state_of_the_day_before(spark):
@@ -92,11 +92,11 @@ def test_daily_step_rerun_leaves_table_unchanged(spark, scratch):
 
 
 def test_empty_write_clears_partition(spark, scratch):
-    log = client_log(spark, [launch("a", D1, "1.0")])
-    st = dev.device_state(dev.launches(log), D1)
-    overwrite_partition(st, scratch, "day", D1)
-    overwrite_partition(st.limit(0), scratch, "day", D1)
-    assert jobs.read_state(spark, scratch, D1).count() == 0
+    log = client_log(spark, [launch("a", DAY1, "1.0")])
+    st = dev.device_state(dev.launches(log), DAY1)
+    overwrite_partition(st, scratch, "day", DAY1)
+    overwrite_partition(st.limit(0), scratch, "day", DAY1)
+    assert jobs.read_state(spark, scratch, DAY1).count() == 0
 
 
 def test_approx_devices_within_tolerance(spark):

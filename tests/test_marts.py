@@ -36,6 +36,7 @@ def test_recency_bands_and_frequency(spark):
 
 
 def test_shard_merge_keeps_id_copies(spark):
+    # Made-up customer rows and addresses for the test.
     base = (1, 7, "a@x", "a") + (None,) * 16 + (1,)
     rows = [(0,) + base, (3,) + base, (5, 99) + base[1:], (2, 8, 99999999999, "t@x") + (None,) * 18]
     df = spark.createDataFrame(rows, SCHEMAS["customer_shards"])

@@ -1,10 +1,10 @@
-"""Every job with reference SQL returns exactly what the SQL states, on two data sets."""
+"""Every job with result SQL returns exactly what the SQL states, on two data sets."""
 
 import importlib
 
 import pytest
 
-from prodlytics.plans import reference_sql, reference_sql_names
+from prodlytics.plans import result_sql, result_sql_names
 from tests.oracle import assert_same, data_dir
 
 MODULES = ["plans.devices", "plans.labels", "plans.funnel", "plans.renewal", "plans.marts",
@@ -20,8 +20,8 @@ def job(name):
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
-@pytest.mark.parametrize("name", reference_sql_names())
-def test_job_matches_reference_sql(spark, name, dataset):
+@pytest.mark.parametrize("name", result_sql_names())
+def test_job_matches_result_sql(spark, name, dataset):
     base = data_dir(dataset)
     df = job(name)(spark, base)
-    assert_same(df, base, reference_sql(name))
+    assert_same(df, base, result_sql(name))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from prodlytics.plans import reference_sql
+from prodlytics.plans import result_sql
 from prodlytics.sources.tables import load_table
 from prodlytics.streaming import jobs
 from tests.oracle import assert_same, data_dir, spark_rows
@@ -36,7 +36,7 @@ def test_shuffled_batches_with_a_restart(spark, scratch, table, job):
     expected_base = base
     if job in ("streaming_active_devices", "streaming_device_state", "streaming_order_outcomes",
                "streaming_sub_order_upsert"):
-        assert_same(out, expected_base, reference_sql(job))
+        assert_same(out, expected_base, result_sql(job))
     else:
         replay = f"{scratch}/replay"
         for part in [parts[3], parts[1], parts[0], parts[2], parts[1]]:
