@@ -18,7 +18,8 @@ from prodlytics.plans import latest_day
 from prodlytics.session import work_path
 from prodlytics.sources.tables import load_table, scan_days
 from prodlytics.sources.warehouse import (
-    overwrite_partition, overwrite_partitions, read_partition, read_table, register_table,
+    overwrite_partition, overwrite_partitions, read_partition, read_table, rebalanced,
+    register_table,
 )
 
 STATE_SCHEMA = T.StructType([
@@ -171,7 +172,8 @@ def publish_reports(reports: DataFrame, serving_root: str) -> None:
     Each table is the folder ``metric=<m>/grain=<g>`` under ``serving_root``;
     one write appends to all of them. A retried run appends the rows again.
     """
-    reports.write.mode("append").partitionBy("metric", "grain").parquet(serving_root)
+    rebalanced(reports, "metric", "grain").write.mode("append") \
+        .partitionBy("metric", "grain").parquet(serving_root)
 
 
 def replace_product_rows(reports: DataFrame, serving_root: str,
@@ -179,7 +181,8 @@ def replace_product_rows(reports: DataFrame, serving_root: str,
     """Replace the rows of the given device types (default: those in ``reports``) in the
     serving tables of each (metric, grain), leaving other device types' rows."""
     rows = reports if dev_types is None else reports.where(F.col("dev_type").isin(dev_types))
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rebalanced(rows, "metric", "grain", "dev_type").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
      .partitionBy("metric", "grain", "dev_type").parquet(serving_root))
 
 

@@ -10,7 +10,7 @@ from prodlytics.session import work_path
 from prodlytics.sources.delimited import read_delimited, write_delimited
 from prodlytics.sources.imports import split_copy
 from prodlytics.sources.tables import SCHEMAS, load_table
-from prodlytics.sources.warehouse import overwrite_table, read_table
+from prodlytics.sources.warehouse import overwrite_table, read_table, rebalanced
 
 MEMBER_CODE_COLUMNS = ["vip_type", "status", "pay_mode"]
 ORDER_CODE_COLUMNS = ["type", "status", "pay_type", "open_type", "pay_method", "pay_origin"]
@@ -71,7 +71,7 @@ def extract_validity_rules(spark: SparkSession, base_dir: str,
     for table, rule in pr.EXTRACT_RULES.items():
         checked = pr.valid_rows(load_table(spark, base_dir, table), rule())
         path = f"{root}/{table}"
-        checked.write.mode("overwrite").partitionBy("passed").parquet(path)
+        rebalanced(checked, "passed").write.mode("overwrite").partitionBy("passed").parquet(path)
         stored = read_table(spark, path, checked.schema)
         reports.append(stored.groupBy().agg(
             F.count(F.lit(1)).alias("rows_in"),

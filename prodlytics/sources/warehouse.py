@@ -49,7 +49,8 @@ def overwrite_partitions(df: DataFrame, path: str, column: str,
     try:
         present = {r[0] for r in df.select(column).distinct().collect()}
         if present:
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (rebalanced(df, column).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
              .partitionBy(column).format(fmt).save(path))
         empty = df.limit(0).drop(column)
         for v in values:
@@ -60,18 +61,30 @@ def overwrite_partitions(df: DataFrame, path: str, column: str,
         df.unpersist()
 
 
+def rebalanced(df: DataFrame, *columns: str) -> DataFrame:
+    """``df`` redistributed for a write partitioned by ``columns``.
+
+    The rebalance hint hash-distributes rows by the partition columns and lets
+    adaptive execution merge small groups and split large ones at the advisory
+    partition size, so each task writes a few files of reasonable size instead
+    of every task writing a small file into every partition.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def append_partition(df: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
     """Append rows to a partitioned table; a retried run appends them again."""
-    df.write.mode("append").partitionBy(column).format(fmt).save(path)
+    rebalanced(df, column).write.mode("append").partitionBy(column).format(fmt).save(path)
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
                     partition_by: str | None = None) -> None:
     """Replace a whole table with ``df``."""
-    w = df.write.mode("overwrite").format(fmt)
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.save(path)
+        rebalanced(df, partition_by).write.mode("overwrite").format(fmt) \
+            .partitionBy(partition_by).save(path)
+    else:
+        df.write.mode("overwrite").format(fmt).save(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
