@@ -146,16 +146,41 @@ def funnel(web: DataFrame, orders: DataFrame, rules, start, end, grain: str,
            product: str) -> DataFrame:
     """Funnel of one period ``start..end`` (both included), one row per site with both
     web step rows and orders."""
-    w = web.where(F.col("day").between(F.lit(start), F.lit(end)))
-    steps = web_steps(w, [], rules.web_site(), rules.is_plan(), rules.is_checkout())
-    lo, hi = epoch_bounds(start, end)
-    o = rules.orders(orders).where(F.col("inputtime").between(lo, hi - 1))
-    outcomes = order_outcomes(o, [])
-    show = start.isoformat() if grain == "day" else f"{start.isoformat()}~{end.isoformat()}"
-    out = with_rates(steps.join(outcomes, "site_type"))
-    return out.select(F.lit(start).alias("stat_date"), F.lit(show).alias("show_date"),
-                      F.lit(grain).alias("date_type"), F.lit(product).alias("product"),
-                      "site_type", *MEASURES)
+    return funnel_periods(web, orders, rules, [(grain, start, end)], product)
+
+
+def _periods_of(day: Column, periods) -> Column:
+    """Array of the (grain, start, end) periods that contain ``day``."""
+    return F.filter(
+        F.array(*[F.struct(F.lit(g).alias("date_type"), F.lit(s).alias("stat_date"),
+                           F.lit(e).alias("end_date")) for g, s, e in periods]),
+        lambda p: day.between(p["stat_date"], p["end_date"]))
+
+
+def funnel_periods(web: DataFrame, orders: DataFrame, rules, periods, product: str) -> DataFrame:
+    """Funnels of several periods ``[(grain, start, end), ...]`` in one pass.
+
+    Each row is tagged with every period containing it (a day row belongs to
+    the day, the trailing week and the month to date at once), so the web log
+    and the orders are each scanned and aggregated once for all periods.
+    """
+    lo_day = min(s for _, s, _ in periods)
+    hi_day = max(e for _, _, e in periods)
+    w = (web.where(F.col("day").between(F.lit(lo_day), F.lit(hi_day)))
+         .withColumn("period", F.explode(_periods_of(F.col("day"), periods))))
+    keys = ["period"]
+    steps = web_steps(w, keys, rules.web_site(), rules.is_plan(), rules.is_checkout())
+    lo, hi = epoch_bounds(lo_day, hi_day)
+    o = (rules.orders(orders).where(F.col("inputtime").between(lo, hi - 1))
+         .withColumn("period", F.explode(_periods_of(epoch_day("inputtime"), periods))))
+    outcomes = order_outcomes(o, keys)
+    out = with_rates(steps.join(outcomes, ["period", "site_type"]))
+    start, end = F.col("period.stat_date"), F.col("period.end_date")
+    show = F.when(F.col("period.date_type") == "day", start.cast("string")).otherwise(
+        F.concat(start.cast("string"), F.lit("~"), end.cast("string")))
+    return out.select(start.alias("stat_date"), show.alias("show_date"),
+                      F.col("period.date_type").alias("date_type"),
+                      F.lit(product).alias("product"), "site_type", *MEASURES)
 
 
 def daily_funnel(web: DataFrame, orders: DataFrame, rules: SiteCodeRules, product: str,
