@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from prodlytics.functions.timecols import timestamp_utc_day
 from prodlytics.operators import devices as dev
 from prodlytics.plans import latest_day
-from prodlytics.session import work_path
+from prodlytics.session import checkpoint_root, work_path
 from prodlytics.sources.tables import load_table, scan_days
 from prodlytics.sources.warehouse import (
     overwrite_partition, overwrite_partitions, read_partition, read_table, rebalanced,
@@ -266,3 +266,79 @@ def partition_overwrite_rerun(spark: SparkSession, base_dir: str,
 def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Past daily active devices by type and version, for every day of the log."""
     return dev.daily_active_devices(_launches(spark, base_dir))
+
+
+def create_bucketed_state_table(spark: SparkSession, name: str, path: str,
+                                buckets: int = 64) -> None:
+    """Create the device-state catalog table partitioned by day and bucketed by device key.
+
+    Every day's partition is stored in ``buckets`` hash buckets of
+    ``(dev_type, devid)``, so the daily merge reads the previous state already
+    distributed by key: only the day's launches are shuffled, never the whole
+    installed base. Choose ``buckets`` so one bucket of a partition is around
+    128-512 MB.
+    """
+    cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATE_SCHEMA.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (day) "
+              f"CLUSTERED BY (dev_type, devid) SORTED BY (dev_type, devid) "
+              f"INTO {buckets} BUCKETS LOCATION '{path}'")
+
+
+def _has_partition(spark: SparkSession, table: str, day: date) -> bool:
+    return bool(spark.sql(f"SHOW PARTITIONS {table} PARTITION (day = '{day}')").take(1))
+
+
+def _insert_partition(df: DataFrame, table: str, day: date, reads_table: bool) -> None:
+    """Replace partition ``day`` of ``table`` with ``df``, whatever the session's overwrite mode.
+
+    When ``df`` reads the same table its lineage is cut first with a reliable
+    checkpoint (in the shared checkpoint folder), since a table cannot be
+    overwritten by a plan that still reads it.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    body = df.checkpoint(eager=True) if reads_table else df
+    cols = [f.name for f in spark.table(table).schema.fields if f.name != "day"]
+    view = f"state_update_{uuid.uuid4().hex[:8]}"
+    body.select(*cols).createOrReplaceTempView(view)
+    try:
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (day = DATE '{day}') "
+                  f"SELECT {', '.join(cols)} FROM {view}")
+    finally:
+        spark.catalog.dropTempView(view)
+
+
+def seed_bucketed_state(spark: SparkSession, base_dir: str, day: date, table: str) -> None:
+    """Write partition ``day`` of a bucketed state table from all launches up to it."""
+    series = dev.device_state_series(_launches(spark, base_dir, day), day, day)
+    _insert_partition(series, table, day, reads_table=False)
+
+
+def advance_bucketed_state(spark: SparkSession, base_dir: str, run_date: date,
+                           table: str) -> DataFrame:
+    """The daily step over a bucketed state table: partition D from D-1 and D's launches.
+
+    Fails when partition D-1 is missing; replaces only partition D, so a rerun
+    leaves the table unchanged.
+    """
+    prev_day = run_date - timedelta(days=1)
+    if not _has_partition(spark, table, prev_day):
+        raise FileNotFoundError(f"partition day={prev_day} is missing from {table}")
+    previous = spark.table(table).where(F.col("day") == F.lit(prev_day))
+    day_log = scan_days(spark, base_dir, "client_log", run_date, run_date)
+    state = dev.advance_device_state(previous, dev.launches(day_log), run_date)
+    _insert_partition(state, table, run_date, reads_table=True)
+    return spark.table(table).where(F.col("day") == F.lit(run_date))
+
+
+def device_state_daily_bucketed(spark: SparkSession, base_dir: str,
+                                run_date: date | None = None, table: str | None = None,
+                                buckets: int = 8) -> DataFrame:
+    """Advance device state to D over a bucketed state table (started and seeded at D-1
+    when no table is given)."""
+    d = _run_date(spark, base_dir, run_date)
+    if table is None:
+        table = f"device_state_{uuid.uuid4().hex[:8]}"
+        create_bucketed_state_table(spark, table, work_path(spark, table), buckets)
+        seed_bucketed_state(spark, base_dir, d - timedelta(days=1), table)
+    return advance_bucketed_state(spark, base_dir, d, table)

@@ -114,3 +114,29 @@ def test_plans_prune_partitions_and_use_no_python(spark):
     base = data_dir("sf0.001")
     plan = jobs.device_period_reports(spark, base)._jdf.queryExecution().executedPlan().toString()
     assert "PythonUDF" not in plan and "CartesianProduct" not in plan
+
+
+def test_bucketed_state_merge_shuffles_only_the_day(spark, scratch):
+    base = data_dir("odd")
+    d = date(2024, 2, 10)
+    table = "state_bucketed_test"
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    jobs.create_bucketed_state_table(spark, table, scratch + "/t", buckets=8)
+    jobs.seed_bucketed_state(spark, base, d - timedelta(days=2), table)
+    jobs.seed_bucketed_state(spark, base, d - timedelta(days=1), table)
+    old = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        got = sorted(jobs.advance_bucketed_state(spark, base, d, table).collect())
+        again = sorted(jobs.advance_bucketed_state(spark, base, d, table).collect())
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", old)
+    launches = dev.launches(jobs.load_table(spark, base, "client_log"))
+    assert got == again == sorted(dev.device_state_latest(launches, d).collect())
+    assert spark.table(table).where(F.col("day") == d - timedelta(days=2)).count() > 0
+    previous = spark.table(table).where(F.col("day") == d - timedelta(days=1))
+    merge = dev.advance_device_state(previous, launches, d)
+    plan = merge._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+    with pytest.raises(FileNotFoundError):
+        jobs.advance_bucketed_state(spark, base, d + timedelta(days=5), table)
