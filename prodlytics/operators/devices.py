@@ -159,10 +159,11 @@ def advance_device_state(previous: DataFrame, launch_rows: DataFrame, day: date)
         F.lit(day).alias("day"))
 
 
-def _report(df: DataFrame, date_col: str, grain: str, metric: str) -> DataFrame:
+def _report(df: DataFrame, date_col: str, grain: str, metric: str,
+            week_shift: int = 0) -> DataFrame:
     return (df.where(F.col("app_version").isNotNull())
             .select("dev_type", "app_version",
-                    period_start(F.col(date_col), grain).alias("stat_date"))
+                    period_start(F.col(date_col), grain, week_shift).alias("stat_date"))
             .groupBy("stat_date", "dev_type", "app_version").count()
             .select(F.lit(metric).alias("metric"), F.lit(grain).alias("grain"), "stat_date",
                     period_label(F.col("stat_date"), grain).alias("show_date"),
@@ -185,17 +186,20 @@ def report_range(run_date: date, grain: str) -> tuple[date, date]:
     return period_bounds(run_date, GRAIN_RANGE[grain])
 
 
-def period_devices(state: DataFrame, run_date: date, grain: str, metric: str) -> DataFrame:
+def period_devices(state: DataFrame, run_date: date, grain: str, metric: str,
+                   week_shift: int = 0) -> DataFrame:
     """New (``metric='new'``) or active devices of the ``grain`` report of ``run_date``.
 
     Devices are counted in the period of their first or last active date, so a
     week or month range crossing a period boundary gives two ``stat_date`` rows.
     Pass state as of ``run_date`` for days and as of the day before for weeks
-    and months.
+    and months. ``week_shift=1`` gives the alternative week buckets in which a
+    Monday belongs to the week before.
     """
     start, end = report_range(run_date, grain)
     col = METRIC_DATE[metric]
-    return _report(state.where(F.col(col).between(F.lit(start), F.lit(end))), col, grain, metric)
+    return _report(state.where(F.col(col).between(F.lit(start), F.lit(end))), col, grain, metric,
+                   week_shift)
 
 
 def history_counts(state: DataFrame) -> DataFrame:

@@ -140,3 +140,13 @@ def test_bucketed_state_merge_shuffles_only_the_day(spark, scratch):
     assert "Bucketed: true" in plan
     with pytest.raises(FileNotFoundError):
         jobs.advance_bucketed_state(spark, base, d + timedelta(days=5), table)
+
+
+def test_shifted_weeks_move_mondays_back(spark):
+    monday = date(2019, 4, 1)
+    log = client_log(spark, [launch("m", monday, "1.0")])
+    st = dev.device_state_latest(dev.launches(log), monday)
+    run = date(2019, 4, 3)
+    plain = dev.period_devices(st, run, "week", "new").first()
+    shifted = dev.period_devices(st, run, "week", "new", week_shift=1).first()
+    assert plain.stat_date == monday and shifted.stat_date == date(2019, 3, 25)

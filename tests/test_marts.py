@@ -71,3 +71,11 @@ def test_product_platform_from_number(spark):
                                   SCHEMAS["code_lookup"])
     got = sorted(r.platform for r in mt.product_dimension(products, codes).collect())
     assert got == sorted(["win", "mac", "mobile", "other", "retired", "retired"])
+
+
+def test_segment_options(spark):
+    df = lines(spark, [(5, "o1", epoch_days_before(4)), (5, "o1", epoch_days_before(4)),
+                       (5, "o2", epoch_days_before(9))])
+    assert mt.purchase_segments(df, A).first().purchase_frequency == 3
+    r = mt.purchase_segments(df, A, distinct_orders=True).first()
+    assert (r.purchase_frequency, r.trade_status, r.recency_band) == (2, 2, "3-7")
