@@ -89,7 +89,13 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None,
                fmt: str = "parquet") -> DataFrame:
-    """Read a table written by this module, with an optional declared schema."""
+    """Read a table written by this module, with an optional declared schema.
+
+    A table with a declared schema that was never written (every write so far
+    had no rows) reads as empty.
+    """
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
