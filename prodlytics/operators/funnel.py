@@ -9,7 +9,7 @@ also collapses a hot visitor id (a crawler cookie) map-side.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
