@@ -21,7 +21,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from prodlytics.plans import devices, funnel, labels, renewal
+from prodlytics.plans import devices, funnel, labels, marts, renewal
 from prodlytics.session import build_session
 
 
@@ -49,6 +49,11 @@ def run(args: argparse.Namespace):
         grains = (args.period,) if args.period else funnel.FUNNEL_GRAINS
         return funnel.site_code_funnel(spark, args.base_dir, d, grains,
                                        funnel_path=args.state_path)
+    if args.job == "marts-reload":
+        if args.state_path is None:
+            raise SystemExit("--state-path is required (folder of the marts)")
+        as_of = d or marts.DEFAULT_AS_OF
+        return marts.reload_marts(spark, args.base_dir, args.state_path, as_of)["customer_mart"]
     if args.job == "renewal-cohorts":
         return renewal.renewal_cohort_backfill(spark, args.base_dir, _date(args.start),
                                                _date(args.end), args.state_path)
@@ -58,7 +63,7 @@ def run(args: argparse.Namespace):
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="prodlytics")
     p.add_argument("job", choices=["device-state", "device-report", "member-activity", "labels",
-                                   "funnel", "renewal-cohorts"])
+                                   "funnel", "renewal-cohorts", "marts-reload"])
     p.add_argument("--base-dir", required=True, help="folder of the raw input tables")
     p.add_argument("--run-date", help="run date D, yyyy-MM-dd (default: latest day)")
     p.add_argument("--period", help="period type of the report")

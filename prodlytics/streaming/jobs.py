@@ -169,3 +169,31 @@ def streaming_event_time_counts(spark: SparkSession, base_dir: str, work_dir: st
 def _schema(spark: SparkSession, ddl: str) -> T.StructType:
     """Parse a DDL column list into a struct type."""
     return T.StructType.fromDDL(ddl)
+
+
+# Source table and update builder of each streaming job, for continuous runs.
+STREAMS = {
+    "active_devices": ("client_log", active_device_updates),
+    "device_state": ("client_log", device_state_updates),
+    "funnel_views": ("web_log", funnel_view_updates),
+    "order_outcomes": ("web_orders", order_outcome_updates),
+    "sub_order_upsert": ("sub_orders", sub_order_updates),
+    "event_time_counts": ("client_log", event_time_updates),
+}
+
+
+def start_stream(spark: SparkSession, base_dir: str, name: str, work_dir: str,
+                 processing_time: str = "1 minute",
+                 max_files_per_trigger: int | None = None):
+    """Start job ``name`` as a continuously running query; returns the StreamingQuery.
+
+    State and progress live in ``work_dir/checkpoint`` and the upsert log in
+    ``work_dir/state``, the same layout the catch-up jobs use, so a job can be
+    switched between scheduled catch-up runs and continuous running.
+    """
+    from prodlytics.streaming.upsert import start_upsert
+    table, build = STREAMS[name]
+    updates = build(stream_table(spark, base_dir, table, max_files_per_trigger))
+    return start_upsert(updates, f"{work_dir}/state", f"{work_dir}/checkpoint",
+                        available_now=False, processing_time=processing_time,
+                        name=f"prodlytics_{name}")

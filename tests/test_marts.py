@@ -79,3 +79,12 @@ def test_segment_options(spark):
     assert mt.purchase_segments(df, A).first().purchase_frequency == 3
     r = mt.purchase_segments(df, A, distinct_orders=True).first()
     assert (r.purchase_frequency, r.trade_status, r.recency_band) == (2, 2, "3-7")
+
+
+def test_reload_writes_both_marts_like_the_single_jobs(spark, scratch):
+    from prodlytics.plans import marts as jobs
+    from tests.oracle import data_dir, spark_rows
+    base = data_dir("odd")
+    out = jobs.reload_marts(spark, base, scratch)
+    assert spark_rows(out["customer_mart"]) == spark_rows(jobs.customer_tag_mart(spark, base))
+    assert spark_rows(out["order_fact_mart"]) == spark_rows(jobs.order_fact_mart(spark, base))

@@ -43,3 +43,17 @@ def test_shuffled_batches_with_a_restart(spark, scratch, table, job):
             part.write.mode("append").parquet(f"{replay}/{table}.parquet")
         twin = getattr(jobs, job)(spark, replay, f"{scratch}/work2")
         assert spark_rows(out) == spark_rows(twin)
+
+
+def test_continuous_run_then_catch_up_share_state(spark, scratch):
+    base = data_dir("odd")
+    rows = load_table(spark, base, "web_orders")
+    feed = f"{scratch}/feed"
+    rows.write.parquet(f"{feed}/web_orders.parquet")
+    q = jobs.start_stream(spark, feed, "order_outcomes", f"{scratch}/w", processing_time="1 second")
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    out = jobs.streaming_order_outcomes(spark, feed, f"{scratch}/w")
+    assert_same(out, base, result_sql("streaming_order_outcomes"))
