@@ -150,3 +150,10 @@ def test_shifted_weeks_move_mondays_back(spark):
     plain = dev.period_devices(st, run, "week", "new").first()
     shifted = dev.period_devices(st, run, "week", "new", week_shift=1).first()
     assert plain.stat_date == monday and shifted.stat_date == date(2019, 3, 25)
+
+
+def test_work_folders_live_under_the_checkpoint_root(spark):
+    from prodlytics.session import checkpoint_root, work_path
+    root = checkpoint_root(spark)
+    assert work_path(spark, "x").startswith(root + "/x-")
+    assert spark.sparkContext.getCheckpointDir()
