@@ -10,7 +10,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -25,15 +25,21 @@ SEED = 17
 
 
 def _classifier(numeric: list[str], categorical: list[str], label: str = "label") -> Pipeline:
+    """Random forest over numeric and one-hot categorical features.
+
+    All trees grow level by level in shared passes over the data, so training
+    costs a few distributed jobs per tree level rather than one round per tree.
+    """
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
                 for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
                             outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
     assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categorical],
                                 outputCol="features", handleInvalid="keep")
-    gbt = GBTClassifier(labelCol=label, featuresCol="features", maxIter=25, maxDepth=4,
-                        stepSize=0.1, subsamplingRate=0.8, seed=SEED)
-    return Pipeline(stages=[*indexers, encoder, assembler, gbt])
+    forest = RandomForestClassifier(labelCol=label, featuresCol="features", numTrees=60,
+                                    maxDepth=6, minInstancesPerNode=5,
+                                    featureSubsetStrategy="sqrt", seed=SEED)
+    return Pipeline(stages=[*indexers, encoder, assembler, forest])
 
 
 def _category(c: F.Column) -> F.Column:
@@ -127,13 +133,11 @@ def _logistic(numeric: list[str], categorical: list[str], label: str = "label")
                 for c in categorical]
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
                             outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=numeric, outputCol="num", handleInvalid="keep")
-    scaler = StandardScaler(inputCol="num", outputCol="num_scaled", withMean=True, withStd=True)
-    full = VectorAssembler(inputCols=["num_scaled"] + [f"{c}_oh" for c in categorical],
-                           outputCol="features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categorical],
+                                outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(labelCol=label, featuresCol="features", regParam=0.05,
-                            elasticNetParam=0.0, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, scaler, full, lr])
+                            elasticNetParam=0.0, maxIter=30, tol=1e-5, standardization=True)
+    return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
 # --- device churn ------------------------------------------------------------------------
