@@ -9,15 +9,17 @@ from prodlytics.functions.periods import (
     PERIOD_KINDS, period_bounds_columns, period_label, period_start,
 )
 from prodlytics.operators.quality import client_log_quality, duration_quantiles
-from prodlytics.sources.tables import load_table
+from prodlytics.sources.tables import load_table, scan_days
 
 # (grain, week_shift) pairs of the period labels.
 LABEL_SPECS = (("day", 0), ("week", 0), ("week", 1), ("month", 0))
 
 
-def client_log_quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-day data-quality counts of the raw client log."""
-    return client_log_quality(load_table(spark, base_dir, "client_log"))
+def client_log_quality_report(spark: SparkSession, base_dir: str, start=None,
+                              end=None) -> DataFrame:
+    """Per-day data-quality counts of the raw client log, for days ``start..end`` (default:
+    every day). Scheduled runs pass one day, so each run reads one partition."""
+    return client_log_quality(scan_days(spark, base_dir, "client_log", start, end))
 
 
 def usage_duration_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
