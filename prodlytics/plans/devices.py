@@ -29,12 +29,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("day", T.DateType()),
 ])
 
-REGISTRY_SCHEMA = T.StructType([
-    T.StructField("devid", T.StringType()), T.StructField("version", T.StringType()),
-    T.StructField("first_active", T.DateType()), T.StructField("last_active", T.DateType()),
-    T.StructField("platform", T.StringType()), T.StructField("day", T.DateType()),
-])
-
 # A launch's client clock is trusted for this many days before its arrival day.
 LATE_WINDOW_DAYS = 30
 

@@ -58,3 +58,14 @@ def test_code_domains_keep_exact_values(spark):
     df = spark.createDataFrame([("1",), (" 1",), ("null",), (None,), ("1",)], "c string")
     got = {(r.value, r.rows) for r in code_domains(df, "t", ["c"]).collect()}
     assert got == {("1", 2), (" 1", 1), ("null", 1), (None, 1)}
+
+
+def test_jdbc_split_predicates_are_disjoint_and_cover_nulls():
+    from prodlytics.sources.imports import range_predicate_sql
+    preds = range_predicate_sql("order_no", ["b", "m"], cast="VARCHAR(64)")
+    assert preds == ["CAST(order_no AS VARCHAR(64)) < 'b'",
+                     "CAST(order_no AS VARCHAR(64)) >= 'b' AND CAST(order_no AS VARCHAR(64)) < 'm'",
+                     "CAST(order_no AS VARCHAR(64)) >= 'm'",
+                     "order_no IS NULL"]
+    assert range_predicate_sql("k", []) == ["k IS NOT NULL", "k IS NULL"]
+    assert range_predicate_sql("k", ["it's"])[0] == "k < 'it''s'"
