@@ -273,7 +273,8 @@ def client_registry(log: DataFrame, before: date) -> DataFrame:
 
 
 def registry_reports(registry: DataFrame, as_of: date) -> DataFrame:
-    """Totals (stamped the day before ``as_of``) and new / last-seen devices at three grains."""
+    """Totals (stamped the day before ``as_of``) and new / last-seen devices at three grains,
+    latest period first and largest count first within it."""
     state = registry.select(F.col("platform").alias("dev_type"),
                             F.col("version").alias("app_version"),
                             "first_active", "last_active")
@@ -284,7 +285,9 @@ def registry_reports(registry: DataFrame, as_of: date) -> DataFrame:
              .select(F.lit("total").alias("metric"), F.lit("day").alias("grain"),
                      F.lit(stamp).alias("stat_date"), F.lit(stamp.isoformat()).alias("show_date"),
                      "dev_type", "app_version", "count"))
-    return total.unionByName(hist)
+    return total.unionByName(hist).orderBy(
+        "metric", "grain", F.col("stat_date").desc(), F.col("count").desc(), "dev_type",
+        "app_version")
 
 
 def weekly_version_share(launch_rows: DataFrame) -> DataFrame:
