@@ -44,7 +44,7 @@ class SiteCodeRules:
         return F.col("url").contains(self.checkout_contains)
 
     def orders(self, orders: DataFrame) -> DataFrame:
-        site = site_from_code(F.col("from_site").cast("int"), self.first_from_site)
+        site = site_from_code(F.col("from_site").try_cast("int"), self.first_from_site)
         codes = [str(self.first_from_site + i) for i in range(len(SITES))]
         return (orders.where((F.col("origin") == self.order_origin)
                              & F.col("from_site").isin(codes))
@@ -78,7 +78,7 @@ class UrlRules:
         return F.col("url").contains(self.checkout_contains)
 
     def orders(self, orders: DataFrame) -> DataFrame:
-        site = site_from_code(F.col("from_site").cast("int"), 1, self.default_site)
+        site = site_from_code(F.col("from_site").try_cast("int"), 1, self.default_site)
         return (orders.where((F.col("origin") != self.excluded_origin)
                              & F.col("from_site").isin(list(self.order_sites))
                              & (F.col("ver") == self.order_version))

@@ -230,5 +230,6 @@ def behaviour_segments(label_table: DataFrame, k: int = 5) -> DataFrame:
     ])
     model = pipe.fit(feats)
     feats.unpersist()
-    return model.transform(segment_features(label_table)).select("wsid", F.col("segment").cast("int").alias("segment"),
-                                         *SEGMENT_FEATURES)
+    scored = model.transform(segment_features(label_table))
+    return scored.select("wsid", F.col("segment").cast("int").alias("segment"),
+                         *SEGMENT_FEATURES)
