@@ -38,7 +38,8 @@ def decode(column: str | Column, mapping: dict[str, str], default: str | None =
     c = F.col(column) if isinstance(column, str) else column
     expr = None
     for code, label in mapping.items():
-        expr = F.when(c == F.lit(code), F.lit(label)) if expr is None else expr.when(c == F.lit(code), F.lit(label))
+        cond, value = c == F.lit(code), F.lit(label)
+        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
     return expr.otherwise(F.lit(default))
 
 
