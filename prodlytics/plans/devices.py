@@ -63,7 +63,11 @@ def device_state_backfill(spark: SparkSession, base_dir: str, start: date, end:
 
     Used to seed a new state table and to replay days after late launches.
     """
-    series = dev.device_state_series(_launches(spark, base_dir, end, late), start, end)
+    launches = _launches(spark, base_dir, end, late)
+    if start == end:
+        overwrite_partition(dev.device_state_latest(launches, end), state_path, "day", end)
+        return
+    series = dev.device_state_series(launches, start, end)
     days = [start + timedelta(days=i) for i in range((end - start).days + 1)]
     overwrite_partitions(series, state_path, "day", days)
 
@@ -304,8 +308,8 @@ def _insert_partition(df: DataFrame, table: str, day: date, reads_table: bool) -
 
 def seed_bucketed_state(spark: SparkSession, base_dir: str, day: date, table: str) -> None:
     """Write partition ``day`` of a bucketed state table from all launches up to it."""
-    series = dev.device_state_series(_launches(spark, base_dir, day), day, day)
-    _insert_partition(series, table, day, reads_table=False)
+    state = dev.device_state_latest(_launches(spark, base_dir, day), day)
+    _insert_partition(state, table, day, reads_table=False)
 
 
 def advance_bucketed_state(spark: SparkSession, base_dir: str, run_date: date,
