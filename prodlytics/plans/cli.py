@@ -36,6 +36,12 @@ def run(args: argparse.Namespace):
         if args.state_path is None:
             raise SystemExit("--state-path is required")
         return devices.advance_state_partition(spark, args.base_dir, d, args.state_path)
+    if args.job == "device-daily":
+        if args.state_path is None or args.out is None:
+            raise SystemExit("--state-path and --out (serving folder) are required")
+        grains = ("day",) + ((args.period,) if args.period in ("week", "month") else ())
+        return devices.run_daily_devices(spark, args.base_dir, d, args.state_path, args.out,
+                                         grains)
     if args.job == "device-report":
         out = devices.device_period_reports(spark, args.base_dir, d, args.state_path)
         return out.where(F.col("grain") == (args.period or "day"))
@@ -62,7 +68,8 @@ def run(args: argparse.Namespace):
 
 def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="prodlytics")
-    p.add_argument("job", choices=["device-state", "device-report", "member-activity", "labels",
+    p.add_argument("job", choices=["device-state", "device-daily", "device-report",
+                                   "member-activity", "labels",
                                    "funnel", "renewal-cohorts", "marts-reload"])
     p.add_argument("--base-dir", required=True, help="folder of the raw input tables")
     p.add_argument("--run-date", help="run date D, yyyy-MM-dd (default: latest day)")
@@ -73,7 +80,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", help="write the result here as Parquet")
     args = p.parse_args(argv)
     df = run(args)
-    if args.out:
+    if args.job == "device-daily":
+        df.show(20, truncate=False)
+    elif args.out:
         df.write.mode("overwrite").parquet(args.out)
     else:
         df.show(20, truncate=False)

@@ -340,3 +340,24 @@ def device_state_daily_bucketed(spark: SparkSession, base_dir: str,
         create_bucketed_state_table(spark, table, work_path(spark, table), buckets)
         seed_bucketed_state(spark, base_dir, d - timedelta(days=1), table)
     return advance_bucketed_state(spark, base_dir, d, table)
+
+
+def run_daily_devices(spark: SparkSession, base_dir: str, run_date: date, state_path: str,
+                      serving_root: str, grains: tuple[str, ...] = ("day",)) -> DataFrame:
+    """The scheduled device run of D: advance the state table to D, then publish the reports
+    of ``grains`` (the scheduler adds ``week`` on Mondays and ``month`` on the 1st).
+
+    Reports read the stored partitions D (days) and D-1 (weeks, months), so a
+    rerun after a failure at either step gives the same state and rows.
+    """
+    advance_state_partition(spark, base_dir, run_date, state_path)
+    state_d = read_state(spark, state_path, run_date)
+    state_prev = read_state(spark, state_path, run_date - timedelta(days=1))
+    parts = [dev.period_devices(state_d if g == "day" else state_prev, run_date, g, m)
+             for g in grains for m in ("new", "active")]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out = out.persist()
+    publish_reports(out, serving_root)
+    return out

@@ -24,3 +24,16 @@ def test_weekly_report_from_the_command_line(spark, scratch):
               "--period", "week", "--out", scratch + "/week"])
     rows = spark.read.parquet(scratch + "/week").collect()
     assert rows and {r.grain for r in rows} == {"week"}
+
+
+def test_scheduled_daily_run(spark, scratch):
+    base = data_dir("odd")
+    d = date(2024, 3, 4)
+    state = scratch + "/state"
+    jobs.device_state_backfill(spark, base, d - timedelta(days=1), d - timedelta(days=1), state)
+    cli.main(["device-daily", "--base-dir", base, "--run-date", d.isoformat(),
+              "--state-path", state, "--period", "week", "--out", scratch + "/serving"])
+    served = spark.read.parquet(scratch + "/serving")
+    want = jobs.device_period_reports(spark, base, d).where("grain in ('day', 'week')")
+    assert sorted(map(str, served.select(*want.columns).collect())) == sorted(
+        map(str, want.collect()))
