@@ -83,6 +83,6 @@ def publish_since_table(df: DataFrame, path: str, date_column: str, since) -> No
     rows = df.where(F.col(date_column) >= F.lit(since))
     values = {r[0] for r in rows.select(date_column).distinct().collect()}
     if path_exists(spark, path):
-        old = spark.read.parquet(path).where(F.col(date_column) >= F.lit(since))
+        old = spark.read.schema(df.schema).parquet(path).where(F.col(date_column) >= F.lit(since))
         values |= {r[0] for r in old.select(date_column).distinct().collect()}
     overwrite_partitions(rows, path, date_column, sorted(values))
