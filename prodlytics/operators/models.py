@@ -56,6 +56,9 @@ def positive_probability(scored: DataFrame) -> F.Column:
 RENEWAL_NUMERIC = ["log_since_update", "log_tenure", "prior_paid", "prior_orders", "prior_gifts",
                    "prior_yearly", "prior_monthly", "paid_recently"]
 RENEWAL_CATEGORICAL = ["vip_type", "pay_mode", "status"]
+# Code values turned into indicator features (their code tables are fixed).
+RENEWAL_INDICATORS = {"vip_type": ("2", "3", "4"), "pay_mode": ("month", "year", "day"),
+                      "status": ("1", "2")}
 
 
 def renewal_examples(snapshots: DataFrame, code_lookup: DataFrame, orders: DataFrame,
@@ -113,7 +116,7 @@ def fit_renewal_model(train: DataFrame) -> PipelineModel:
     informative features generalises better than trees over every column."""
     feats = train.select("*", *_renewal_derived()).persist()
     try:
-        return _logistic(RENEWAL_NUMERIC, RENEWAL_CATEGORICAL).fit(feats)
+        return _logistic(RENEWAL_NUMERIC + _indicator_names()).fit(feats)
     finally:
         feats.unpersist()
 
@@ -122,22 +125,26 @@ def score_renewals(model: PipelineModel, examples: DataFrame) -> DataFrame:
     return model.transform(examples.select("*", *_renewal_derived()))
 
 
+def _indicator_names() -> list[str]:
+    return [f"{c}_{v}" for c, values in RENEWAL_INDICATORS.items() for v in values]
+
+
 def _renewal_derived() -> list[F.Column]:
+    indicators = [(F.col(c) == v).cast("double").alias(f"{c}_{v}")
+                  for c, values in RENEWAL_INDICATORS.items() for v in values]
     return [F.log1p(F.greatest(F.col("since_update_days"), F.lit(0.0))).alias("log_since_update"),
             F.log1p(F.greatest(F.col("tenure_days"), F.lit(0.0))).alias("log_tenure"),
-            (F.col("days_since_paid") <= 60).cast("double").alias("paid_recently")]
+            (F.col("days_since_paid") <= 60).cast("double").alias("paid_recently"),
+            *indicators]
 
 
-def _logistic(numeric: list[str], categorical: list[str], label: str = "label") -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep")
-                for c in categorical]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in categorical],
-                            outputCols=[f"{c}_oh" for c in categorical], handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=numeric + [f"{c}_oh" for c in categorical],
-                                outputCol="features", handleInvalid="keep")
+def _logistic(numeric: list[str], label: str = "label") -> Pipeline:
+    """Regularised logistic regression on standardised numeric features; nothing to fit but
+    the model itself, so training is the optimiser's passes only."""
+    assembler = VectorAssembler(inputCols=numeric, outputCol="features", handleInvalid="keep")
     lr = LogisticRegression(labelCol=label, featuresCol="features", regParam=0.05,
-                            elasticNetParam=0.0, maxIter=30, tol=1e-5, standardization=True)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+                            elasticNetParam=0.0, maxIter=20, tol=1e-4, standardization=True)
+    return Pipeline(stages=[assembler, lr])
 
 
 # --- device churn ------------------------------------------------------------------------
