@@ -161,7 +161,8 @@ def renewal_daily_chain(spark: SparkSession, members: DataFrame, orders: DataFra
     """The daily renewal chain for run date D, over the operational tables given.
 
     1. Import members, orders and channels as full replicas (range-split readers,
-       code columns as text, control characters removed) and list code domains.
+       code columns as text, control characters removed) and list code domains;
+       rebuild the subscription order mart from them and export it as documents.
     2. Capture today's member snapshot as partition D of ``root/snapshots``,
        labelled with the day it was taken.
     3. Recompute the cohorts of expiry days D-``lookback_days``..D-1, whose
@@ -172,7 +173,9 @@ def renewal_daily_chain(spark: SparkSession, members: DataFrame, orders: DataFra
     Every step replaces what it writes, so a rerun after a failure at any step
     gives the same tables. Returns the recomputed cohort rows.
     """
+    from prodlytics.operators.marts import latest_members, subscription_orders
     from prodlytics.operators.prepare import code_domains, normalize_import
+    from prodlytics.sources.documents import export_documents
     from prodlytics.sources.imports import split_copy
     from prodlytics.sources.serving import publish_since_table
     from prodlytics.sources.warehouse import overwrite_partition, overwrite_table
@@ -188,6 +191,12 @@ def renewal_daily_chain(spark: SparkSession, members: DataFrame, orders: DataFra
                .unionByName(code_domains(replicas["sub_orders"], "sub_orders", ORDER_CODE_COLUMNS)))
     overwrite_table(domains, f"{root}/checks/code_domains")
 
+    mart = subscription_orders(replicas["sub_orders"], latest_members(replicas["members"]),
+                               replicas["code_lookup"])
+    overwrite_table(mart, f"{root}/order_mart")
+    export_documents(read_table(spark, f"{root}/order_mart"), f"{root}/documents",
+                     "subscription_orders", "id")
+
     snap_path = f"{root}/snapshots"
     snapshot = rn.member_snapshot(replicas["members"], run_date)
     overwrite_partition(snapshot, snap_path, "snapshot_date", run_date)
