@@ -69,3 +69,18 @@ def test_jdbc_split_predicates_are_disjoint_and_cover_nulls():
                      "order_no IS NULL"]
     assert range_predicate_sql("k", []) == ["k IS NOT NULL", "k IS NULL"]
     assert range_predicate_sql("k", ["it's"])[0] == "k < 'it''s'"
+
+
+def test_bulk_documents_alternate_action_and_document_lines(spark, scratch):
+    import json
+    from prodlytics.sources.documents import export_documents
+    df = spark.createDataFrame([(1, "a", None), (2, 'quote " and \\n newline', 3.5)],
+                               "id long, s string, x double")
+    export_documents(df, scratch + "/docs", "orders", "id")
+    lines = [r.value for r in spark.read.text(scratch + "/docs").collect()]
+    pairs = {}
+    for action, doc in zip(lines[0::2], lines[1::2]):
+        meta = json.loads(action)["index"]
+        assert meta["_index"] == "orders"
+        pairs[meta["_id"]] = json.loads(doc)
+    assert pairs == {"1": {"id": 1, "s": "a"}, "2": {"id": 2, "s": 'quote " and \\n newline', "x": 3.5}}
