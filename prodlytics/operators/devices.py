@@ -107,6 +107,29 @@ def device_state_latest(launch_rows: DataFrame, as_of: date) -> DataFrame:
             .select(*STATE_COLUMNS))
 
 
+def device_states_latest(launch_rows: DataFrame, days: list[date]) -> dict[date, DataFrame]:
+    """Closed-form states as of each of a few ``days``, from one aggregation of the launches.
+
+    Each day's columns are conditional aggregates over launches up to that
+    day, so all states share one scan and one shuffle.
+    """
+    rows = launch_rows.where(F.col("day") <= F.lit(max(days)))
+    aggs = []
+    for i, d in enumerate(days):
+        upto = F.col("day") <= F.lit(d)
+        day_c = F.when(upto, F.col("day"))
+        aggs += [F.min(day_c).alias(f"f{i}"), F.max(day_c).alias(f"l{i}"),
+                 _latest_valued(F.when(upto, F.col("product_id")), F.col("day"), True)
+                 .alias(f"p{i}"),
+                 _latest_valued(F.when(upto, F.col("app_version")), F.col("day"), False)
+                 .alias(f"v{i}")]
+    wide = rows.groupBy(*KEY).agg(*aggs)
+    return {d: wide.where(F.col(f"f{i}").isNotNull()).select(
+        *KEY, F.col(f"f{i}").alias("first_active"), F.col(f"l{i}").alias("last_active"),
+        F.col(f"p{i}").alias("product_id"), F.col(f"v{i}").alias("app_version"),
+        F.lit(d).alias("day")) for i, d in enumerate(days)}
+
+
 def device_state_series(launch_rows: DataFrame, start: date, end: date) -> DataFrame:
     """Daily-fold state for every day ``start..end`` (one partition per ``day``).
 
@@ -202,6 +225,44 @@ def period_devices(state: DataFrame, run_date: date, grain: str, metric: str,
                    week_shift)
 
 
+def period_reports(state_day: DataFrame, state_before: DataFrame, run_date: date,
+                   grains: tuple[str, ...] = GRAINS,
+                   metrics: tuple[str, ...] = ("new", "active")) -> DataFrame:
+    """All new/active reports of ``run_date`` for ``grains`` in one aggregation.
+
+    Day reports count ``state_day`` (state as of the run date); week and month
+    reports count ``state_before`` (as of the day before). Each state row emits
+    the (metric, grain, period) tuples it belongs to, and one grouped count
+    over both states gives every report.
+    """
+    def tagged(state: DataFrame, specs: list[tuple[str, str]]) -> DataFrame:
+        entries = []
+        for metric, grain in specs:
+            col = F.col(METRIC_DATE[metric])
+            start, end = report_range(run_date, grain)
+            entries.append(F.when(col.between(F.lit(start), F.lit(end)), F.struct(
+                F.lit(metric).alias("metric"), F.lit(grain).alias("grain"),
+                period_start(col, grain).alias("stat_date"))))
+        hits = F.filter(F.array(*entries), lambda e: e.isNotNull())
+        return (state.where(F.col("app_version").isNotNull())
+                .select("dev_type", "app_version", F.explode(hits).alias("r")))
+    day_specs = [(m, "day") for m in metrics if "day" in grains]
+    before_specs = [(m, g) for g in grains if g != "day" for m in metrics]
+    parts = []
+    if day_specs:
+        parts.append(tagged(state_day, day_specs))
+    if before_specs:
+        parts.append(tagged(state_before, before_specs))
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    counts = (rows.groupBy("r.metric", "r.grain", "r.stat_date", "dev_type", "app_version")
+              .agg(F.count(F.lit(1)).alias("count")))
+    label = (F.when(F.col("grain") == "day", period_label(F.col("stat_date"), "day"))
+             .when(F.col("grain") == "week", period_label(F.col("stat_date"), "week"))
+             .otherwise(period_label(F.col("stat_date"), "month")))
+    return counts.select("metric", "grain", "stat_date", label.alias("show_date"), "dev_type",
+                         "app_version", "count")
+
+
 def history_counts(state: DataFrame) -> DataFrame:
     """New-device, last-seen and first-active totals for every past period of one state.
 

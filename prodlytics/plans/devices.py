@@ -149,17 +149,10 @@ def device_period_reports(spark: SparkSession, base_dir: str, run_date: date | N
         state_d = read_state(spark, state_path, d)
         state_prev = read_state(spark, state_path, d - timedelta(days=1))
     else:
-        state_d = _state_for(spark, base_dir, d)
-        state_prev = _state_for(spark, base_dir, d - timedelta(days=1))
-    parts = []
-    for grain in dev.GRAINS:
-        st = state_d if grain == "day" else state_prev
-        for metric in ("new", "active"):
-            parts.append(dev.period_devices(st, d, grain, metric))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.persist()
+        prev = d - timedelta(days=1)
+        states = dev.device_states_latest(_launches(spark, base_dir, d), [d, prev])
+        state_d, state_prev = states[d], states[prev]
+    out = dev.period_reports(state_d, state_prev, d).persist()
     publish_reports(out, serving_root or work_path(spark, "serving_device_reports"))
     return out
 
@@ -353,11 +346,6 @@ def run_daily_devices(spark: SparkSession, base_dir: str, run_date: date, state_
     advance_state_partition(spark, base_dir, run_date, state_path)
     state_d = read_state(spark, state_path, run_date)
     state_prev = read_state(spark, state_path, run_date - timedelta(days=1))
-    parts = [dev.period_devices(state_d if g == "day" else state_prev, run_date, g, m)
-             for g in grains for m in ("new", "active")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    out = out.persist()
+    out = dev.period_reports(state_d, state_prev, run_date, grains).persist()
     publish_reports(out, serving_root)
     return out
