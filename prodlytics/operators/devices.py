@@ -403,3 +403,22 @@ def daily_active_devices(launch_rows: DataFrame) -> DataFrame:
                   .where(F.col("app_version").isNotNull()))
     return per_device.groupBy("day", "dev_type", "app_version").agg(
         F.count(F.lit(1)).alias("devices"))
+
+
+def weekly_version_changes(launch_rows: DataFrame) -> DataFrame:
+    """Devices whose weekly version differs from their previous versioned week, counted per
+    week, device type and (from, to) version pair: upgrade and rollback flows.
+
+    A device's weekly version is the greatest version text it launched that
+    week; the window runs over one device's weeks (bounded by the calendar), so
+    a hot device id costs no more than any other.
+    """
+    weekly = (launch_rows.where(F.col("app_version").isNotNull())
+              .select(*KEY, period_start(F.col("day"), "week").alias("week"), "app_version")
+              .groupBy("week", *KEY).agg(F.max("app_version").alias("to_version")))
+    w = Window.partitionBy(*KEY).orderBy("week")
+    moves = (weekly.withColumn("from_version", F.lag("to_version").over(w))
+             .where(F.col("from_version").isNotNull()
+                    & (F.col("from_version") != F.col("to_version"))))
+    return (moves.groupBy("week", "dev_type", "from_version", "to_version")
+            .agg(F.count(F.lit(1)).alias("devices")))

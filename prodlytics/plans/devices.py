@@ -349,3 +349,8 @@ def run_daily_devices(spark: SparkSession, base_dir: str, run_date: date, state_
     out = dev.period_reports(state_d, state_prev, run_date, grains).persist()
     publish_reports(out, serving_root)
     return out
+
+
+def weekly_version_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weekly flows of devices between app versions (upgrades and rollbacks)."""
+    return dev.weekly_version_changes(_launches(spark, base_dir))
