@@ -157,3 +157,16 @@ def test_work_folders_live_under_the_checkpoint_root(spark):
     root = checkpoint_root(spark)
     assert work_path(spark, "x").startswith(root + "/x-")
     assert spark.sparkContext.getCheckpointDir()
+
+
+def test_version_changes_follow_upgrades_and_rollbacks(spark):
+    mon = date(2024, 1, 1)
+    week = [mon + timedelta(days=7 * i) for i in range(5)]
+    log = client_log(spark, [
+        launch("a", week[0], "9.1"), launch("a", week[1] + timedelta(days=2), "10.0"),
+        launch("a", week[1], "9.1"), launch("a", week[2], "10.0"), launch("a", week[3]),
+        launch("a", week[4], "9.1"), launch("b", week[0], "9.1")])
+    got = sorted((r.week, r.from_version, r.to_version, r.devices)
+                 for r in dev.weekly_version_changes(dev.launches(log)).collect())
+    # Week 1's greatest version text is "9.1" (text order), so the upgrade shows in week 2.
+    assert got == [(week[2], "9.1", "10.0", 1), (week[4], "10.0", "9.1", 1)]
