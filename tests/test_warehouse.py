@@ -41,3 +41,15 @@ def test_history_backfill_replaces_only_chosen_device_types(spark, scratch):
     devices.replace_product_rows(update, scratch, dev_types=["a_win"])
     got = {r.dev_type: r["count"] for r in spark.read.parquet(scratch).collect()}
     assert got == {"a_win": 1, "b_mac": 7}
+
+
+def test_external_orc_table_partition_replace(spark, scratch):
+    from prodlytics.sources.warehouse import write_table
+    df = spark.createDataFrame([("a", D1_), ("b", D1_)], "devid string, day date")
+    write_table(df, "registry_write_test", scratch + "/reg", "orc", "day", D1_)
+    write_table(df.limit(1).withColumn("day", F.lit(D2_)), "registry_write_test",
+                scratch + "/reg", "orc", "day", D2_)
+    write_table(df.where("devid = 'b'"), "registry_write_test", scratch + "/reg", "orc", "day", D1_)
+    got = sorted((r.devid, r.day) for r in spark.table("registry_write_test").collect())
+    assert got == [("a", D2_), ("b", D1_)]
+    assert spark.table("registry_write_test").where(F.col("day") == D2_).count() == 1
