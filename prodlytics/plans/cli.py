@@ -21,7 +21,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from prodlytics.plans import devices, funnel, labels, marts, renewal
+from prodlytics.plans import devices, funnel, labels, marts, quality, renewal
 from prodlytics.session import build_session
 
 
@@ -55,6 +55,8 @@ def run(args: argparse.Namespace):
         grains = (args.period,) if args.period else funnel.FUNNEL_GRAINS
         return funnel.site_code_funnel(spark, args.base_dir, d, grains,
                                        funnel_path=args.state_path)
+    if args.job == "quality-report":
+        return quality.client_log_quality_report(spark, args.base_dir, d, d)
     if args.job == "marts-reload":
         if args.state_path is None:
             raise SystemExit("--state-path is required (folder of the marts)")
@@ -70,7 +72,8 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="prodlytics")
     p.add_argument("job", choices=["device-state", "device-daily", "device-report",
                                    "member-activity", "labels",
-                                   "funnel", "renewal-cohorts", "marts-reload"])
+                                   "funnel", "renewal-cohorts", "marts-reload",
+                                   "quality-report"])
     p.add_argument("--base-dir", required=True, help="folder of the raw input tables")
     p.add_argument("--run-date", help="run date D, yyyy-MM-dd (default: latest day)")
     p.add_argument("--period", help="period type of the report")

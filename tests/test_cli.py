@@ -37,3 +37,13 @@ def test_scheduled_daily_run(spark, scratch):
     want = jobs.device_period_reports(spark, base, d).where("grain in ('day', 'week')")
     assert sorted(map(str, served.select(*want.columns).collect())) == sorted(
         map(str, want.collect()))
+
+
+def test_quality_report_for_one_day(spark, scratch):
+    from prodlytics.plans import quality
+    base = data_dir("odd")
+    cli.main(["quality-report", "--base-dir", base, "--run-date", "2024-02-29",
+              "--out", scratch + "/q"])
+    got = spark.read.parquet(scratch + "/q").collect()
+    whole = quality.client_log_quality_report(spark, base).where("day = date'2024-02-29'")
+    assert len(got) == 1 and sorted(got) == sorted(whole.collect())
