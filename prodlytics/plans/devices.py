@@ -201,10 +201,13 @@ def installed_base_daily(spark: SparkSession, base_dir: str, run_date: date | No
 
 
 def installed_base_cumulative(spark: SparkSession, base_dir: str,
-                              run_date: date | None = None) -> DataFrame:
-    """Running total of devices by first-active day, type and version, up to D."""
+                              run_date: date | None = None,
+                              state_path: str | None = None) -> DataFrame:
+    """Running total of devices by first-active day, type and version, up to D, from state
+    partition D of ``state_path`` or, without one, from the log."""
     d = _run_date(spark, base_dir, run_date)
-    return dev.installed_base_cumulative(_state_for(spark, base_dir, d), d)
+    state = read_state(spark, state_path, d) if state_path else _state_for(spark, base_dir, d)
+    return dev.installed_base_cumulative(state, d)
 
 
 def client_registry_reports(spark: SparkSession, base_dir: str, run_date: date | None = None,

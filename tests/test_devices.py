@@ -170,3 +170,13 @@ def test_version_changes_follow_upgrades_and_rollbacks(spark):
                  for r in dev.weekly_version_changes(dev.launches(log)).collect())
     # Week 1's greatest version text is "9.1" (text order), so the upgrade shows in week 2.
     assert got == [(week[2], "9.1", "10.0", 1), (week[4], "10.0", "9.1", 1)]
+
+
+def test_reports_from_a_stored_state_equal_reports_from_the_log(spark, scratch):
+    base = data_dir("odd")
+    d = date(2024, 3, 31)
+    jobs.device_state_backfill(spark, base, d - timedelta(days=1), d, scratch)
+    for job in (jobs.installed_base_cumulative, jobs.installed_base_daily,
+                jobs.device_period_reports):
+        from tests.oracle import spark_rows
+        assert spark_rows(job(spark, base, d, state_path=scratch)) == spark_rows(job(spark, base, d))
