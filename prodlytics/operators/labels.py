@@ -74,7 +74,8 @@ def daily_labels(rows: DataFrame, sites: tuple[str, ...] = VIDEO_SITES) -> DataF
     param_ev = _is_event("export", "effect_usage")
     panel_ev = (F.col("logtype") == "screen") & F.col("logitem").isin([p for _, p in PANELS])
     export_ev = _is_event("export", "export_success")
-    site_ev = _is_event("export", "export_format") & F.col("params")["export_type"].isin(list(sites))
+    site_ev = (_is_event("export", "export_format")
+               & F.col("params")["export_type"].isin(list(sites)))
     relevant = param_ev | panel_ev | export_ev | site_ev
     panel_flags = [_flag((F.col("logtype") == "screen") & (F.col("logitem") == item))
                    .alias(f"ever_use_{name}_panel") for name, item in PANELS]

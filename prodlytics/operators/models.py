@@ -68,7 +68,8 @@ def renewal_examples(snapshots: DataFrame, code_lookup: DataFrame, orders: DataF
     labels = rn.cohort_labels(snapshots, code_lookup, orders, start, end, window_days)
     chan = rn.channels(code_lookup)
     snap = (snapshots.where(F.col("snapshot_date").between(
-                F.lit(start - timedelta(days=window_days)), F.lit(end - timedelta(days=window_days))))
+                F.lit(start - timedelta(days=window_days)),
+                F.lit(end - timedelta(days=window_days))))
             .withColumn("stat_date", F.date_add("snapshot_date", window_days))
             .groupBy("stat_date", "uid")
             .agg(F.max(F.struct("id", "vip_type", "pay_mode", "status", "spread_origin",
@@ -81,7 +82,8 @@ def renewal_examples(snapshots: DataFrame, code_lookup: DataFrame, orders: DataF
                   _category(F.col("m.pay_mode")).alias("pay_mode"),
                   _category(F.col("m.status")).alias("status"),
                   _category(F.col("channel")).alias("channel"),
-                  F.coalesce(F.col("m.spread_origin"), F.lit(-1)).cast("double").alias("spread_origin"),
+                  F.coalesce(F.col("m.spread_origin"), F.lit(-1)).cast("double")
+                  .alias("spread_origin"),
                   ((cut - F.col("m.inputtime")) / SECONDS_PER_DAY).alias("tenure_days"),
                   ((cut - F.col("m.updatetime")) / SECONDS_PER_DAY).alias("since_update_days"),
                   ((F.col("m.endtime") - cut) / SECONDS_PER_DAY).alias("days_to_expiry")))

@@ -65,7 +65,8 @@ def paid_orders(orders: DataFrame, start: date, end: date, window_days: int = 7,
     lo, hi = epoch_bounds(start - timedelta(days=window_days),
                           end + timedelta(days=window_days), offset_hours)
     return (orders.where(F.col("inputtime").between(lo, hi - 1)
-                         & F.col("status").isin(list(paid)) & F.col("pay_type").isin(list(pay_types)))
+                         & F.col("status").isin(list(paid))
+                         & F.col("pay_type").isin(list(pay_types)))
             .select(F.col("uid").alias("o_uid"), F.col("id").alias("order_id"), "inputtime",
                     epoch_day("inputtime", offset_hours).alias("order_day"),
                     decode("open_type", TERM).alias("renew_time_type"),

@@ -125,7 +125,8 @@ def streaming_funnel_views(spark: SparkSession, base_dir: str, work_dir: str | N
     run_upsert(funnel_view_updates(stream_table(spark, base_dir, "web_log",
                                                 max_files_per_trigger)), sink, ckpt)
     state = latest_rows(spark, sink, ["day", "site_type", "devid"],
-                        _schema(spark, "day date, site_type string, devid string, pn long, cn long"))
+                        _schema(spark, "day date, site_type string, devid string, "
+                                       "pn long, cn long"))
     return funnel_views_from(state)
 
 
