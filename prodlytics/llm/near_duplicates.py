@@ -9,8 +9,9 @@ on the sets themselves.
 
 Documents with equal sets are one node. In a group of similar nodes only the edges of a
 spanning forest are confirmed first, so a group of n documents costs n confirmations.
-Pairs still in different components, and not clearly dissimilar, follow in a second
-round. So no link that could join two components is left out.
+A second round takes the groups that still fall into several components, and there
+confirms every pair from different components that is not clearly dissimilar. So no link
+that could join two components is left out.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from prodlytics.sources.tables import table_path
 SHINGLE = 5
 BUCKETS, BAND = 256, 8
 MANTISSA = 10
+BROADCAST_NODES = 1_000_000  # ids of documents to confirm that are sent to every task
 PERCENT = 85  # linked: 100 * shared shingles >= PERCENT * all shingles of both
 
 _rng = np.random.default_rng(71)
@@ -55,25 +57,29 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return (np.concatenate(sets) if sets else made), np.cumsum([0, *map(len, sets)])
 
 
-def registers(shingles: np.ndarray) -> np.ndarray:
-    """Compressed sketch of one set: leading zeros and mantissa of each bucket's minimum."""
+def registers(shingles: np.ndarray) -> bytes:
+    """Compressed sketch of one set: leading zeros and mantissa of each bucket's minimum.
+
+    The high bytes of all buckets come first, then the low bytes.
+    """
     low = np.full(BUCKETS, 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), 512):
         np.minimum(low, ((short[i:i + 512, None] ^ _XOR) * _TIMES).min(0), out=low)
     # A double holds just these: its exponent is 31 less the leading zeros.
     bits = (low.astype(np.float64) + 1).view(np.uint64) >> np.uint64(52 - MANTISSA)
-    return (bits - np.uint64(1023 << MANTISSA)).astype(np.uint16)
+    both = (bits - np.uint64(1023 << MANTISSA)).astype(">u2").view(np.uint8).reshape(-1, 2)
+    return both.T.tobytes()
 
 
-def similarity(equal: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
-    """Jaccard similarity from the share of equal registers and the sizes of both sets.
+def similarity(low: np.ndarray, other: np.ndarray, n: np.ndarray, m: int) -> np.ndarray:
+    """Jaccard similarity of sets of ``n`` shingles with one of ``m``, from low register bytes.
 
-    Minima of unrelated sets of n and m shingles get the same register with probability
-    0.72 * n * m / (n + m)^2 / 2^MANTISSA; that share is taken off.
+    Different minima share their low byte once in 256 times; that share is taken off. Sets
+    of different sizes cannot be more similar than the smaller is to the larger.
     """
-    chance = 0.72 * n * m / (n + m) ** 2 / 2**MANTISSA
-    return (equal - chance) / (1 - chance)
+    equal = (low == other).mean(1)
+    return np.minimum((equal - 1 / 256) / (1 - 1 / 256), np.minimum(n, m) / np.maximum(n, m))
 
 
 # Four standard deviations below the threshold.
@@ -89,7 +95,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
                 sums = [np.concatenate([[0], np.cumsum(at.mixed(made ^ np.uint64(c)))]).astype(np.uint64)
                         for c in (0, 0x5851F42D4C957F2D)]
                 keys = [(s[starts[1:]] - s[starts[:-1]]).view(np.int64) for s in sums]
-                sketch = [registers(made[a:b]).tobytes() for a, b in zip(starts[:-1], starts[1:])]
+                sketch = [registers(made[a:b]) for a, b in zip(starts[:-1], starts[1:])]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc").slice(rows.start, len(sketch)), pa.array(np.diff(starts)),
                      *map(pa.array, keys), pa.array(sketch, pa.binary())],
@@ -97,29 +103,33 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc long, n long, k1 long, k2 long, sketch binary")
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """``node`` and the shingles of its document."""
-    def run(batches):
-        for batch in batches:
-            for rows, data, offsets in at.text_blocks(batch.column("body")):
-                made, starts = shingle_sets(data, offsets)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc").slice(rows.start, len(starts) - 1),
-                     at.list_array(made.view(np.int64), np.diff(starts))], ["node", "shingles"])
-    wanted = docs.join(nodes, docs["doc"] == nodes["node"], "left_semi")
-    return wanted.mapInArrow(run, "node long, shingles array<long>")
+def _shared_enough(a: np.ndarray, b: np.ndarray) -> bool:
+    """Whether two sorted sets are linked."""
+    if not len(a) or not len(b):
+        return False
+    both = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
+    return 100 * both >= PERCENT * (len(a) + len(b) - both)
+
+
+def _sets(bodies: pa.Array) -> list[np.ndarray]:
+    """The shingles of every text."""
+    out = []
+    for _, data, offsets in at.text_blocks(bodies):
+        made, starts = shingle_sets(data, offsets)
+        out += np.split(made, starts[1:-1])
+    return out
 
 
 def _forest(rows: pa.RecordBatch, cuts: np.ndarray):
     """Edges of a spanning forest of each cell, the most similar pairs first."""
     node, n = (rows.column(c).to_numpy() for c in ("node", "n"))
-    sketch = fixed_rows(rows.column("sketch"), np.uint16)
+    sketch = fixed_rows(rows.column("sketch"), np.uint8)
     out = []
     for start, stop in zip(cuts[:-1], cuts[1:]):
         rest = np.arange(start + 1, stop)
         best, parent, now = np.full(len(rest), -1.0), np.zeros(len(rest), np.int64), start
         while len(rest):
-            like = similarity((sketch[rest] == sketch[now]).mean(1), n[rest], n[now])
+            like = similarity(sketch[rest], sketch[now], n[rest], n[now])
             closer = like > best
             best[closer], parent[closer] = like[closer], now
             k = int(best.argmax())
@@ -132,28 +142,33 @@ def _forest(rows: pa.RecordBatch, cuts: np.ndarray):
 
 
 def _across(rows: pa.RecordBatch, cuts: np.ndarray):
-    """Pairs of each cell that are in different components and may be linked."""
+    """Links that join different components of a cell; links within one are not looked for."""
     node, n, own = (rows.column(c).to_numpy() for c in ("node", "n", "component"))
-    sketch = fixed_rows(rows.column("sketch"), np.uint16)
-    a, b = [], []
+    sketch, own = fixed_rows(rows.column("sketch"), np.uint8), own.copy()
+    shingles = _sets(rows.column("body"))
+    out = []
     for start, stop in zip(cuts[:-1], cuts[1:]):
         for i in range(start, stop - 1):
             other = i + 1 + np.flatnonzero(own[i + 1:stop] != own[i])
-            like = similarity((sketch[other] == sketch[i]).mean(1), n[other], n[i])
-            other = other[like >= WORTH_CONFIRMING]
-            a.append(np.maximum(node[other], node[i]))
-            b.append(np.minimum(node[other], node[i]))
-    none = [np.zeros(0, np.int64)]
-    return np.concatenate(a or none), np.concatenate(b or none)
+            like = similarity(sketch[other], sketch[i], n[other], n[i])
+            for j in other[like >= WORTH_CONFIRMING]:
+                if own[i] != own[j] and _shared_enough(shingles[i], shingles[j]):
+                    out.append((node[i], node[j]))
+                    here = own[start:stop]
+                    here[here == own[j]] = own[i]
+    pairs = np.array(out, np.int64).reshape(-1, 2)
+    return pairs[:, 0], pairs[:, 1]
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    side = lambda c: sets.select(F.col("node").alias(c), F.col("shingles").alias(f"{c}_set"))
-    both = F.size(F.array_intersect("a_set", "b_set"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * both >= PERCENT * (F.size("a_set") + F.size("b_set") - both))
-            .select("a", "b"))
+    def run(batches):
+        for batch in batches:
+            linked = [_shared_enough(a, b) for a, b in zip(_sets(batch.column(2)), _sets(batch.column(3)))]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+    side = lambda c: bodies.select(F.col("node").alias(c), F.col("body").alias(f"{c}_body"))
+    return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_body", "b_body")
+            .mapInArrow(run, "a long, b long"))
 
 
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -162,30 +177,32 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     A component is what links of at least ``PERCENT`` percent similarity join; its id is
     its smallest document id and that document is kept. Null, empty and wordless texts
     have no shingles and are linked with nothing; a text of under five words is one
-    shingle. A row without an id is kept and has no component. ``doc_id`` is an integer.
+    shingle. A row without an id is kept and has no component. ``doc_id`` is an integer;
+    rows that repeat one are expected to repeat its text.
     """
     docs = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("body"))
     signed = stored(_signatures(docs), "sketches")
     nodes = stored(signed.where("n > 0 and doc is not null").groupBy("k1", "k2", "n")
                    .agg(F.min("doc").alias("node"), F.first("sketch").alias("sketch")), "nodes")
-    width = 2 * BAND
     keys = nodes.select("node", F.explode(F.array(*(
-        F.xxhash64(F.lit(b), F.substring("sketch", b * width + 1, width))
-        for b in range(BUCKETS // BAND)))).alias("bucket"))
+        F.xxhash64(F.lit(b), F.substring("sketch", b + 1, BAND), F.substring("sketch", BUCKETS + b + 1, BAND))
+        for b in range(0, BUCKETS, BAND)))).alias("bucket"))
     cells = stored(shared_cells(keys), "cells")
-    sketches = nodes.select("node", "n", "sketch")
+    sketches = nodes.select("node", "n", F.substring("sketch", BUCKETS + 1, BUCKETS).alias("sketch"))
     pairs = stored(by_cell(cells.join(sketches, "node"), _forest, "a long, b long").distinct(), "pairs")
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = stored(_full_sets(docs, ends), "sets")
-    links = stored(_confirmed(pairs, sets), "confirmed")
+    ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
+    few = ends.count() <= BROADCAST_NODES
+    bodies = stored(docs.withColumnRenamed("doc", "node").join(
+        F.broadcast(ends) if few else ends, "node", "left_semi"), "bodies")
+    links = stored(_confirmed(pairs, bodies), "confirmed")
 
     joined = connected_components(links)
-    known = (cells.join(ends, "node", "left_semi").join(joined, "node", "left")
+    known = (cells.where("m > 2").join(ends, "node", "left_semi").join(joined, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     mixed = (known.groupBy("bucket", "cell").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x != y").select("bucket", "cell"))
-    rest = by_cell(known.join(mixed, ["bucket", "cell"]).join(sketches, "node"), _across, "a long, b long")
-    more = _confirmed(rest.distinct().join(pairs, ["a", "b"], "left_anti"), sets)
+    more = by_cell(known.join(mixed, ["bucket", "cell"]).join(sketches, "node").join(bodies, "node"),
+                   _across, "a long, b long")
     joined = connected_components(links.union(more))
 
     group = nodes.select("k1", "k2", "n", "node").join(joined, "node", "left").select(
