@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 BLOCK_BYTES = 1 << 21
+BATCH_ROWS = 1024  # rows whose results a task holds at a time
 CHUNK_BYTES = 1 << 15  # the work arrays of a chunk fit in a core's cache
 
 _rng = np.random.default_rng(20240101)
@@ -155,8 +156,9 @@ def annotate(df: DataFrame, text: str, result: T.StructType,
 
     def run(batches):
         of = start()
-        for batch in batches:
-            if batch.num_rows:
+        for whole in batches:
+            for i in range(0, whole.num_rows, BATCH_ROWS):
+                batch = whole.slice(i, BATCH_ROWS)
                 made = of(batch.column(text))
                 made = made if made.type == arrow else made.cast(arrow)
                 yield pa.RecordBatch.from_arrays(

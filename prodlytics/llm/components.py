@@ -48,17 +48,18 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def shared_cells(keys: DataFrame, cell_rows: int = CELL_ROWS) -> DataFrame:
+def shared_cells(keys: DataFrame, cell_rows: int = CELL_ROWS, every: bool = False) -> DataFrame:
     """Members of every bucket that holds more than one node, dealt out in cells.
 
-    ``keys`` has ``bucket`` and ``node``. Of buckets with the same members one is enough
-    and the others are left out. A bucket of up to ``cell_rows`` nodes is one
+    ``keys`` has ``bucket`` and ``node``. Unless ``every`` bucket is asked for, one of
+    those with the same members is enough and the others are left out. A bucket of up to ``cell_rows`` nodes is one
     cell. A larger one is cut into blocks, and every two blocks meet in one cell, so all
     pairs of the bucket can be compared and no task gets more than two blocks at a time.
     """
-    crowded = (keys.groupBy("bucket")
-               .agg(F.count("*").alias("m"), F.bit_xor(F.xxhash64("node")).alias("who")).where("m > 1")
-               .groupBy("m", "who").agg(F.min("bucket").alias("bucket")).drop("who"))
+    crowded = keys.groupBy("bucket").agg(
+        F.count("*").alias("m"), F.bit_xor(F.xxhash64("node")).alias("who")).where("m > 1")
+    crowded = crowded.drop("who") if every else (
+        crowded.groupBy("m", "who").agg(F.min("bucket").alias("bucket")).drop("who"))
     blocks = F.ceil(F.col("m") / cell_rows).cast("int")
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     return (keys.join(crowded, "bucket").withColumn("blocks", blocks)

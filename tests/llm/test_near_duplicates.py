@@ -53,7 +53,7 @@ def corpus():
 
 @pytest.mark.parametrize("cell_rows", [2048, 9])
 def test_equals_brute_force(spark, monkeypatch, cell_rows):
-    monkeypatch.setattr(components.shared_cells, "__defaults__", (cell_rows,))
+    monkeypatch.setattr(components.shared_cells, "__defaults__", (cell_rows, False))
     docs = corpus()
     df = spark.createDataFrame([(*d, 0, 0) for d in docs], "doc_id long, text string, node int, n int")
     got = sorted((tuple(r) for r in near_duplicate_groups(df).collect()), key=str)
