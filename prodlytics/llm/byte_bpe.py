@@ -35,7 +35,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 FREQUENT_WORDS = 20_000  # encoded ahead of the documents
 SEEN_IN_TASK = 8  # a task reports words that it has met this often
 LONGEST_WORD = 64  # bytes of the longest word encoded ahead
-CACHED_WORDS = 300_000  # other words that a worker remembers
+CACHED_WORDS = 100_000  # other words that a worker remembers
 
 _MAP_PARTS = 1 << 16
 _NO_RANK = 1 << 30
@@ -153,8 +153,9 @@ def vocabulary(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN,
                text: str = "text") -> Vocabulary:
     """A vocabulary that already knows the frequent words of ``docs``."""
     words = frequent_words(docs, pattern, text).repartition(docs.sparkSession.sparkContext.defaultParallelism)
+    known = encode_words(words, ranks).toArrow()
     return Vocabulary(ranks, pattern, {
-        r.word: np.array(r.ids, "<u4").tobytes() for r in encode_words(words, ranks).collect()})
+        w.as_py(): i.values.to_numpy().astype("<u4").tobytes() for w, i in zip(known["word"], known["ids"])})
 
 
 def encode_documents(docs: DataFrame, words: Vocabulary, text: str = "text",

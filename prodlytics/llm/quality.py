@@ -132,8 +132,8 @@ def _sampled_features(docs: DataFrame, ids: DataFrame, doc_id: str, text: str) -
                 yield pa.RecordBatch.from_arrays(
                     [at.list_array(rows.ravel(), np.full(len(rows), rows.shape[1]))], ["x"])
     rows = docs.join(F.broadcast(ids), doc_id, "left_semi").select(text).mapInArrow(run, "x array<double>")
-    return np.array([r.x for r in rows.collect()]).reshape(-1, features(
-        np.zeros(0, np.uint8), np.zeros(2, np.int64)).shape[1])
+    values = rows.toArrow()["x"].combine_chunks().flatten().to_numpy()
+    return values.reshape(-1, features(np.zeros(0, np.uint8), np.zeros(2, np.int64)).shape[1])
 
 
 def held_out(doc_id: str = "doc_id") -> F.Column:
