@@ -74,7 +74,8 @@ def renewal_examples(snapshots: DataFrame, code_lookup: DataFrame, orders: DataF
             .groupBy("stat_date", "uid")
             .agg(F.max(F.struct("id", "vip_type", "pay_mode", "status", "spread_origin",
                                 "inputtime", "updatetime", "endtime", "snapshot_date")).alias("m")))
-    cut = (F.unix_date(F.col("m.snapshot_date")).cast("long") * SECONDS_PER_DAY)
+    # Cohort days begin at midnight UTC+8, so features end there too.
+    cut = F.unix_date(F.col("m.snapshot_date")).cast("long") * SECONDS_PER_DAY - 8 * 3600
     ex = (labels.join(snap, ["stat_date", "uid"])
           .join(chan, F.col("m.spread_origin") == F.col("channel_code"), "left")
           .select("stat_date", "uid", "renewed", cut.alias("cut"),

@@ -10,7 +10,8 @@ that partition's folder with ``mode("overwrite")``, so:
 * a rerun writes the same files again, so reruns are safe.
 
 Spark's commit protocol makes each write tolerant of lost executors: task
-output becomes visible only when the job commits.
+output becomes visible only when the job commits. A finished partition holds the
+marker file ``_SUCCESS``; one without it was interrupted and is not read.
 """
 
 from __future__ import annotations
@@ -52,6 +53,8 @@ def overwrite_partitions(df: DataFrame, path: str, column: str,
             (rebalanced(df, column).write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(column).format(fmt).save(path))
+            for v in present:
+                mark_finished(df.sparkSession, partition_path(path, column, v))
         empty = df.limit(0).drop(column)
         for v in values:
             target = partition_path(path, column, v)
@@ -72,9 +75,25 @@ def rebalanced(df: DataFrame, *columns: str) -> DataFrame:
     return df.hint("rebalance", *columns)
 
 
-def append_partition(df: DataFrame, path: str, column: str, fmt: str = "parquet") -> None:
-    """Append rows to a partitioned table; a retried run appends them again."""
-    rebalanced(df, column).write.mode("append").partitionBy(column).format(fmt).save(path)
+def replace_named_partitions(df: DataFrame, path: str, columns: list[str],
+                             keys: Iterable[tuple]) -> None:
+    """Replace the partitions ``keys`` (values of ``columns``) with the rows of ``df``.
+
+    Partitions named in ``keys`` that ``df`` has no rows for are cleared, so a rerun with
+    an empty result leaves nothing old behind. Partitions not named and not in ``df`` stay.
+    """
+    df = df.persist()
+    try:
+        present = {tuple(map(str, r)) for r in df.select(*columns).distinct().collect()}
+        if present:
+            (rebalanced(df, *columns).write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path))
+        for key in keys:
+            target = path.rstrip("/") + "".join(f"/{c}={v}" for c, v in zip(columns, key))
+            if tuple(map(str, key)) not in present and path_exists(df.sparkSession, target):
+                df.limit(0).drop(*columns).write.mode("overwrite").parquet(target)
+    finally:
+        df.unpersist()
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
@@ -104,10 +123,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
 
 def read_partition(spark: SparkSession, path: str, column: str, value,
                    schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-    """Read one partition; raise ``FileNotFoundError`` if it was never written."""
+    """Read one partition; raise ``FileNotFoundError`` if no write of it finished."""
     p = partition_path(path, column, value)
-    if not path_exists(spark, p):
-        raise FileNotFoundError(f"partition {column}={value} is missing under {path}")
+    if not path_exists(spark, f"{p}/_SUCCESS"):
+        raise FileNotFoundError(f"partition {column}={value} is missing or unfinished under {path}")
     body_schema = None
     if schema is not None:
         body_schema = T.StructType([f for f in schema.fields if f.name != column])
@@ -123,6 +142,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def mark_finished(spark: SparkSession, path: str) -> None:
+    """Put the marker of a finished write into a partition's folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, True).close()
+
+
 def register_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet",
                    partitioned: bool = True) -> None:
     """Register files at ``path`` as an external catalog table and pick up its partitions."""

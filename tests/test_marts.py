@@ -88,3 +88,14 @@ def test_reload_writes_both_marts_like_the_single_jobs(spark, scratch):
     out = jobs.reload_marts(spark, base, scratch)
     assert spark_rows(out["customer_mart"]) == spark_rows(jobs.customer_tag_mart(spark, base))
     assert spark_rows(out["order_fact_mart"]) == spark_rows(jobs.order_fact_mart(spark, base))
+
+
+def test_any_order_time_gives_a_segment(spark):
+    from datetime import date
+
+    from prodlytics.operators.marts import purchase_segments
+
+    times = ["1711900800000000", "999999999999999999", "1711900800\n", "-999999999999999999", "", "1711900800"]
+    lines = spark.createDataFrame([(i + 1, "n", t) for i, t in enumerate(times)],
+                                  "uid long, order_no string, inputtime string")
+    assert purchase_segments(lines, date(2024, 4, 1)).count() == len(times)

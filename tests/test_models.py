@@ -53,7 +53,7 @@ def test_renewal_features_ignore_later_orders(spark):
     codes = load_table(spark, base, "code_lookup")
     orders = load_table(spark, base, "sub_orders")
     lo, hi = jobs.RENEWAL_SCORE
-    cut = (lo.toordinal() - 7 - 719163) * 86400
+    cut = (lo.toordinal() - 7 - 719163) * 86400 - 8 * 3600  # midnight UTC+8
     cols = ["stat_date", "uid", "prior_paid", "prior_orders",
             "prior_amount", "days_since_paid"]
     day = F.col("stat_date") == F.lit(lo)

@@ -53,3 +53,30 @@ def test_external_orc_table_partition_replace(spark, scratch):
     got = sorted((r.devid, r.day) for r in spark.table("registry_write_test").collect())
     assert got == [("a", D2_), ("b", D1_)]
     assert spark.table("registry_write_test").where(F.col("day") == D2_).count() == 1
+
+
+def test_interrupted_partition_is_not_read(spark, scratch):
+    """A partition folder without the marker of a finished write counts as missing."""
+    from pathlib import Path
+
+    import pytest
+
+    from prodlytics.sources.warehouse import overwrite_partition, read_partition
+
+    overwrite_partition(rows(spark, [(D1_, 1)]), scratch, "stat_date", D1_)
+    overwrite_partitions(rows(spark, [(D2_, 2)]), scratch, "stat_date", [D2_])
+    assert read_partition(spark, scratch, "stat_date", D1_).count() == 1
+    assert read_partition(spark, scratch, "stat_date", D2_).count() == 1
+    Path(scratch, f"stat_date={D2_}", "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError):
+        read_partition(spark, scratch, "stat_date", D2_)
+
+
+def test_named_partition_without_rows_is_cleared(spark, scratch):
+    from prodlytics.sources.warehouse import replace_named_partitions
+
+    both = rows(spark, [(D1_, 1), (D2_, 2)])
+    replace_named_partitions(both, scratch, ["stat_date"], [(D1_,), (D2_,)])
+    replace_named_partitions(both.limit(0), scratch, ["stat_date"], [(D2_,)])
+    left = spark.read.parquet(scratch).collect()
+    assert [r.stat_date for r in left] == [D1_]
