@@ -1,14 +1,17 @@
 """Encode blocks of texts with a byte-level vocabulary of the tokenizers library.
 
-Byte-level vocabularies never join what stands before a single space and the word after
-it. Texts are cut there, and the library encodes each distinct piece of a block once.
+Byte-level vocabularies never join what stands before a single space or line feed and the
+word after it, nor a word's letters and the marks that close it. Texts are cut there, and
+the library encodes each distinct piece of a block once.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from prodlytics.llm import arrow_text as at
@@ -16,7 +19,14 @@ from prodlytics.llm import arrow_text as at
 CACHED_PIECES = 400_000  # pieces that a worker remembers
 JOINED_BYTES = 200_000
 
-# Bytes that can begin a character other than white space after a space.
+_GAP = np.zeros(256, bool)
+_GAP[[0x20, 0x0A]] = True
+_LETTER = np.zeros(256, bool)
+_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
+_MARK = np.zeros(256, bool)  # ASCII marks without the apostrophe, which can belong to a word's end
+_MARK[[*range(0x21, 0x27), *range(0x28, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
+
+# Bytes that can begin a character other than white space after a gap.
 _AFTER_SPACE = np.ones(256, bool)
 _AFTER_SPACE[:0x21] = False
 _AFTER_SPACE[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False  # the last four also begin white space
@@ -48,34 +58,39 @@ class PieceEncoder:
         return {}
 
     def _ids(self, text: bytes) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.uint32)
-
-    @staticmethod
-    def _joins(piece: bytes) -> bool:
-        """Whether the piece is encoded alike after any other."""
-        return len(piece) > 1 and piece[0] == 0x20 and bool(_AFTER_SPACE[piece[1]])
+        made = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(made[0].ids, np.uint32)
 
     def _learn(self, keys: list[int], pieces: list[bytes]) -> None:
-        """Encode new pieces, those that begin with a space many at a time."""
+        """Encode new pieces, those that begin with a gap many at a time."""
+        size = np.array([len(p) for p in pieces])
+        ends = np.cumsum(size)
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        begin = ends - size
+        # Such a piece is encoded alike after any other.
+        joins = (size > 1) & _GAP[data[begin]] & _AFTER_SPACE[data[np.minimum(begin + 1, ends - 1)]]
+        alone = np.append(np.flatnonzero(~joins), len(pieces)).tolist()
         i = 0
         while i < len(pieces):
-            j, size = i, 0
-            while j < len(pieces) and size < JOINED_BYTES and (j == i or self._joins(pieces[j])):
-                size += len(pieces[j])
-                j += 1
-            ids = self._ids(b"".join(pieces[i:j]))
-            ends = np.searchsorted(np.cumsum(self.token_bytes[ids]),
-                                   np.cumsum([len(p) for p in pieces[i:j]]), "left") + 1
-            start = 0
-            for key, end in zip(keys[i:j], ends.tolist()):
-                self.cache[key] = ids[start:end].tobytes()
+            j = int(np.searchsorted(ends, begin[i] + JOINED_BYTES, "right"))
+            j = max(i + 1, min(j, alone[bisect_right(alone, i)]))
+            ids = self._ids(data[begin[i]:ends[j - 1]].tobytes())
+            last = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends[i:j] - begin[i], "left") + 1
+            raw, start = ids.tobytes(), 0
+            for key, end in zip(keys[i:j], (last * 4).tolist()):
+                self.cache[key] = raw[start:end]
                 start = end
             i = j
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, one after the other, and the ids of each text."""
         cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = (data[:-1] == 0x20) & _AFTER_SPACE[data[1:]] if len(data) > 1 else False
+        if len(data) > 1:
+            cut[:-2] = _GAP[data[:-1]] & _AFTER_SPACE[data[1:]]
+            closes = _LETTER[data[:-1]] & _MARK[data[1:]]
+            closes[:-1] &= ~_LETTER[data[2:]]
+            cut[1:-1] |= closes
+            cut[offsets[1:] - 1] = False  # white space that ends a text stays whole
         cut[offsets] = True
         begin = np.flatnonzero(cut[:-1])
         if not len(begin):
@@ -88,14 +103,10 @@ class PieceEncoder:
             self.cache.clear()
         new = [k for k, key in enumerate(keys) if key not in self.cache]
         if new:
-            raw = data.tobytes()
+            raw, where = data.tobytes(), first[new]
             self._learn([keys[k] for k in new],
-                        [raw[begin[first[k]]:end[first[k]]] for k in new])
-        known = [self.cache[key] for key in keys]
-        size = np.array([len(k) // 4 for k in known])
-        start = np.cumsum(size) - size
-        n = size[which]
-        ends = np.cumsum(n)
-        at_id = np.arange(ends[-1]) + np.repeat(start[which] - ends + n, n)
-        total = np.append(0, ends)[np.searchsorted(begin, offsets)]
-        return np.frombuffer(b"".join(known), np.uint32)[at_id], np.diff(total)
+                        [raw[b:e] for b, e in zip(begin[where].tolist(), end[where].tolist())])
+        known = pa.array([self.cache[key] for key in keys], pa.binary())
+        ids, ends = at.text_buffer(known.take(pa.array(which)))
+        total = ends[np.searchsorted(begin, offsets)] // 4
+        return ids.view(np.uint32), np.diff(total)
