@@ -191,11 +191,14 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
                 chosen = [k for k, d in enumerate(names) if wanted is None or d in wanted]
                 for j in range(0, len(chosen), at.BATCH_ROWS):
                     some = chosen[j:j + at.BATCH_ROWS]
-                    ids = [expand(symbols[ends[k] - left[k]:ends[k]], rules, lengths, first).tobytes()
-                           for k in some]
+                    own = np.concatenate([symbols[ends[k] - left[k]:ends[k]] for k in some])
+                    n = np.array([start[k + 1] - start[k] for k in some])
+                    ids = pa.Array.from_buffers(pa.large_binary(), len(some), [
+                        None, pa.py_buffer(np.append(0, np.cumsum(n)) * 4),
+                        pa.py_buffer(expand(own, rules, lengths, first))])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["part"]] * len(some), pa.int32()), pa.array([names[k] for k in some], pa.int64()),
-                         pa.array(start[some]), pa.array(ids, pa.binary())], ["part", "doc_id", "at", "ids"])
+                         pa.array(start[some]), ids.cast(pa.binary())], ["part", "doc_id", "at", "ids"])
     made = shards.mapInArrow(run, "part int, doc_id long, at long, ids binary")
     return made.join(F.broadcast(parts), "part").select(
         "doc_id", (F.col("before") + F.col("at")).alias("start"), "ids")
