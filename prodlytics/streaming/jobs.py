@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from prodlytics.operators import devices as dev
 from prodlytics.operators.funnel import SiteCodeRules
 from prodlytics.session import work_path
 from prodlytics.sources.tables import SCHEMAS
 from prodlytics.functions.timecols import epoch_day, timestamp_utc_day
-from prodlytics.streaming.upsert import latest_rows, run_upsert, stream_table
+from prodlytics.streaming.upsert import current_rows, start_upsert, stream_table
 
 # Client-clock events are accepted up to this many days before their arrival day.
 EVENT_LATE_DAYS = 7
@@ -86,34 +87,55 @@ def event_time_updates(log: DataFrame, late_days: int = EVENT_LATE_DAYS) -> Data
     return kept.groupBy(ev.alias("event_day"), "logitem").agg(F.count(F.lit(1)).alias("events"))
 
 
-def _paths(spark: SparkSession, work_dir: str | None, name: str) -> tuple[str, str]:
-    root = work_dir or work_path(spark, name)
-    return f"{root}/state", f"{root}/checkpoint"
+# Source table, update builder, keys, and the key that dates a row, of each streaming job.
+STREAMS = {
+    "active_devices": ("client_log", active_device_updates, ["day", "dev_type", "devid"], "day"),
+    "device_state": ("client_log", device_state_updates, ["dev_type", "devid"], None),
+    "funnel_views": ("web_log", funnel_view_updates, ["day", "site_type", "devid"], "day"),
+    "order_outcomes": ("web_orders", order_outcome_updates, ["day", "status", "order_no"], "day"),
+    "sub_order_upsert": ("sub_orders", sub_order_updates, ["id"], None),
+    "event_time_counts": ("client_log", event_time_updates, ["event_day", "logitem"], "event_day"),
+}
+
+
+def start_stream(spark: SparkSession, base_dir: str, name: str, work_dir: str,
+                 processing_time: str | None = "1 minute", max_files_per_trigger: int | None = None,
+                 available_now: bool = False) -> StreamingQuery:
+    """Start job ``name`` as a continuously running query; returns the StreamingQuery.
+
+    Progress lives in ``work_dir/checkpoint`` and the result table in ``work_dir/state``,
+    the same layout the catch-up jobs use, so a job can be switched between scheduled
+    catch-up runs and continuous running.
+    """
+    table, build, keys, day = STREAMS[name]
+    updates = build(stream_table(spark, base_dir, table, max_files_per_trigger))
+    return start_upsert(updates, f"{work_dir}/state", f"{work_dir}/checkpoint", keys, day,
+                        available_now, processing_time, name=f"prodlytics_{name}")
+
+
+def _caught_up(spark: SparkSession, base_dir: str, name: str, work_dir: str | None,
+               max_files_per_trigger: int | None, schema: str) -> DataFrame:
+    """Process every row that has arrived for job ``name``; returns its current table."""
+    root = work_dir or work_path(spark, f"stream_{name}")
+    start_stream(spark, base_dir, name, root, None, max_files_per_trigger, True).awaitTermination()
+    return current_rows(spark, f"{root}/state", T.StructType.fromDDL(schema))
 
 
 def streaming_active_devices(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily active devices by type and version, kept current from the client-log stream."""
-    sink, ckpt = _paths(spark, work_dir, "stream_active_devices")
-    updates = active_device_updates(stream_table(spark, base_dir, "client_log",
-                                                 max_files_per_trigger))
-    run_upsert(updates, sink, ckpt)
-    state = latest_rows(spark, sink, ["day", "dev_type", "devid"],
-                        _schema(spark, "day date, dev_type string, devid string, "
-                                       "app_version string"))
+    state = _caught_up(spark, base_dir, "active_devices", work_dir, max_files_per_trigger,
+                       "day date, dev_type string, devid string, app_version string")
     return active_devices_from(state)
 
 
 def streaming_device_state(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-device lifecycle state upserted from the launch stream."""
-    sink, ckpt = _paths(spark, work_dir, "stream_device_state")
-    updates = device_state_updates(stream_table(spark, base_dir, "client_log",
-                                                max_files_per_trigger))
-    run_upsert(updates, sink, ckpt)
-    schema = ("dev_type string, devid string, first_active date, last_active date, "
-              "p struct<k:int,v:string>, a struct<k:date,v:string>")
-    state = latest_rows(spark, sink, ["dev_type", "devid"], _schema(spark, schema))
+    state = _caught_up(
+        spark, base_dir, "device_state", work_dir, max_files_per_trigger,
+        "dev_type string, devid string, first_active date, last_active date, "
+        "p struct<k:int,v:string>, a struct<k:date,v:string>")
     return state.select("dev_type", "devid", "first_active", "last_active",
                         F.col("p.v").alias("product_id"), F.col("a.v").alias("app_version"))
 
@@ -121,38 +143,29 @@ def streaming_device_state(spark: SparkSession, base_dir: str, work_dir: str | N
 def streaming_funnel_views(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Plan and checkout views and distinct visitors per day and site, from the web-log stream."""
-    sink, ckpt = _paths(spark, work_dir, "stream_funnel_views")
-    run_upsert(funnel_view_updates(stream_table(spark, base_dir, "web_log",
-                                                max_files_per_trigger)), sink, ckpt)
-    state = latest_rows(spark, sink, ["day", "site_type", "devid"],
-                        _schema(spark, "day date, site_type string, devid string, "
-                                       "pn long, cn long"))
+    state = _caught_up(spark, base_dir, "funnel_views", work_dir, max_files_per_trigger,
+                       "day date, site_type string, devid string, pn long, cn long")
     return funnel_views_from(state)
 
 
 def streaming_order_outcomes(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
     """Distinct shop orders per UTC day and status from the order feed; repeats count once."""
-    sink, ckpt = _paths(spark, work_dir, "stream_order_outcomes")
-    run_upsert(order_outcome_updates(stream_table(spark, base_dir, "web_orders",
-                                                  max_files_per_trigger)), sink, ckpt)
-    state = latest_rows(spark, sink, ["day", "status", "order_no"],
-                        _schema(spark, "day date, status string, order_no string, deliveries long"))
+    state = _caught_up(spark, base_dir, "order_outcomes", work_dir, max_files_per_trigger,
+                       "day date, status string, order_no string, deliveries long")
     return state.groupBy("day", "status").agg(F.count(F.lit(1)).alias("orders"))
 
 
 def streaming_sub_order_upsert(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """Replica of subscription orders from a change feed: one current row per order id."""
-    sink, ckpt = _paths(spark, work_dir, "stream_sub_orders")
-    feed = stream_table(spark, base_dir, "sub_orders", max_files_per_trigger)
-    run_upsert(sub_order_updates(feed), sink, ckpt)
     fields = [f for f in SCHEMAS["sub_orders"].fields if f.name not in ("id",)]
     r_type = "struct<" + ",".join(
         f"{f.name}:{f.dataType.simpleString()}"
         for f in [next(x for x in fields if x.name == "updatetime")]
         + [x for x in fields if x.name != "updatetime"]) + ">"
-    state = latest_rows(spark, sink, ["id"], _schema(spark, f"id long, r {r_type}"))
+    state = _caught_up(spark, base_dir, "sub_order_upsert", work_dir, max_files_per_trigger,
+                       f"id long, r {r_type}")
     return state.select("id", *[F.col(f"r.{f.name}").alias(f.name) for f in fields]).select(
         *[f.name for f in SCHEMAS["sub_orders"].fields])
 
@@ -160,41 +173,5 @@ def streaming_sub_order_upsert(spark: SparkSession, base_dir: str, work_dir: str
 def streaming_event_time_counts(spark: SparkSession, base_dir: str, work_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Client events per event day and item, late rows accepted up to a week."""
-    sink, ckpt = _paths(spark, work_dir, "stream_event_counts")
-    run_upsert(event_time_updates(stream_table(spark, base_dir, "client_log",
-                                               max_files_per_trigger)), sink, ckpt)
-    return latest_rows(spark, sink, ["event_day", "logitem"],
-                       _schema(spark, "event_day date, logitem string, events long"))
-
-
-def _schema(spark: SparkSession, ddl: str) -> T.StructType:
-    """Parse a DDL column list into a struct type."""
-    return T.StructType.fromDDL(ddl)
-
-
-# Source table and update builder of each streaming job, for continuous runs.
-STREAMS = {
-    "active_devices": ("client_log", active_device_updates),
-    "device_state": ("client_log", device_state_updates),
-    "funnel_views": ("web_log", funnel_view_updates),
-    "order_outcomes": ("web_orders", order_outcome_updates),
-    "sub_order_upsert": ("sub_orders", sub_order_updates),
-    "event_time_counts": ("client_log", event_time_updates),
-}
-
-
-def start_stream(spark: SparkSession, base_dir: str, name: str, work_dir: str,
-                 processing_time: str = "1 minute",
-                 max_files_per_trigger: int | None = None):
-    """Start job ``name`` as a continuously running query; returns the StreamingQuery.
-
-    State and progress live in ``work_dir/checkpoint`` and the upsert log in
-    ``work_dir/state``, the same layout the catch-up jobs use, so a job can be
-    switched between scheduled catch-up runs and continuous running.
-    """
-    from prodlytics.streaming.upsert import start_upsert
-    table, build = STREAMS[name]
-    updates = build(stream_table(spark, base_dir, table, max_files_per_trigger))
-    return start_upsert(updates, f"{work_dir}/state", f"{work_dir}/checkpoint",
-                        available_now=False, processing_time=processing_time,
-                        name=f"prodlytics_{name}")
+    return _caught_up(spark, base_dir, "event_time_counts", work_dir, max_files_per_trigger,
+                      "event_day date, logitem string, events long")

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from prodlytics.sources.tables import SCHEMAS, table_path
-from prodlytics.sources.warehouse import path_exists
+from prodlytics.sources.warehouse import delete_path, path_exists, read_table, rebalanced
 
-BATCH_COLUMN = "_batch_id"
+PART_COLUMN = "stored_part"
+BUCKETS = 16  # folders of a table whose keys have no day
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
@@ -36,22 +39,54 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def _append_batch(sink_path: str):
+def _part(keys: list[str], day: str | None) -> Column:
+    """Folder of a key: the Monday of its day, or one of a fixed number of buckets."""
+    if day:
+        return F.coalesce(F.trunc(day, "week").cast("string"), F.lit("none"))
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("string")
+
+
+def _merge_batch(sink_path: str, staging_path: str, keys: list[str], day: str | None):
+    """Writer of one batch: its rows replace the stored rows with the same keys.
+
+    Only the folders that the batch touches are written again. They are complete in the
+    staging folder before the table changes, so a batch that is repeated after a failure
+    takes them from there and loses nothing.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")) \
-            .write.mode("append").parquet(sink_path)
+        spark = batch.sparkSession
+        staged = f"{staging_path}/batch-{batch_id}"
+        schema = T.StructType([*batch.schema.fields, T.StructField(PART_COLUMN, T.StringType())])
+        if not path_exists(spark, f"{staged}/_SUCCESS"):
+            rows = batch.withColumn(PART_COLUMN, _part(keys, day)).persist()
+            try:
+                merged = rows
+                if path_exists(spark, sink_path):
+                    parts = [r[0] for r in rows.select(PART_COLUMN).distinct().collect()]
+                    old = spark.read.schema(schema).parquet(sink_path).where(F.col(PART_COLUMN).isin(parts))
+                    new = rows.select(*[F.col(k).alias(f"new_{k}") for k in keys])
+                    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys])
+                    merged = old.join(new, same, "left_anti").unionByName(rows)
+                merged.write.mode("overwrite").parquet(staged)
+            finally:
+                rows.unpersist()
+        (rebalanced(spark.read.schema(schema).parquet(staged), PART_COLUMN).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COLUMN).parquet(sink_path))
+        delete_path(spark, staged)
     return write
 
 
-def start_upsert(updates: DataFrame, sink_path: str, checkpoint_path: str,
-                 available_now: bool = True, processing_time: str | None = None,
-                 name: str | None = None) -> StreamingQuery:
-    """Start writing a keyed aggregation's changed rows to ``sink_path``.
+def start_upsert(updates: DataFrame, sink_path: str, checkpoint_path: str, keys: list[str],
+                 day: str | None = None, available_now: bool = True,
+                 processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+    """Start merging a keyed aggregation's changed rows into the table at ``sink_path``.
 
-    With ``available_now`` the query processes what has arrived and stops;
-    otherwise it runs with ``processing_time`` triggers until stopped.
+    ``day`` names the key that dates a row, if rows have one; past weeks are then
+    not written again. With ``available_now`` the query processes what has arrived and
+    stops; otherwise it runs with ``processing_time`` triggers until stopped.
     """
-    w = (updates.writeStream.outputMode("update").foreachBatch(_append_batch(sink_path))
+    merge = _merge_batch(sink_path, f"{checkpoint_path}-merges", keys, day)
+    w = (updates.writeStream.outputMode("update").foreachBatch(merge)
          .option("checkpointLocation", checkpoint_path))
     if name:
         w = w.queryName(name)
@@ -62,18 +97,6 @@ def start_upsert(updates: DataFrame, sink_path: str, checkpoint_path: str,
     return w.start()
 
 
-def run_upsert(updates: DataFrame, sink_path: str, checkpoint_path: str) -> None:
-    """Process every arrived row and stop (one catch-up run of a scheduled stream)."""
-    q = start_upsert(updates, sink_path, checkpoint_path, available_now=True)
-    q.awaitTermination()
-
-
-def latest_rows(spark: SparkSession, sink_path: str, keys: list[str],
-                schema: T.StructType) -> DataFrame:
-    """Current row of every key: its row of the latest batch that changed it."""
-    if not path_exists(spark, sink_path):
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(sink_path)
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return (df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
-            .select(*[f.name for f in schema.fields]))
+def current_rows(spark: SparkSession, sink_path: str, schema: T.StructType) -> DataFrame:
+    """The stored row of every key."""
+    return read_table(spark, sink_path, schema)

@@ -5,6 +5,7 @@ import pytest
 from prodlytics.plans import result_sql
 from prodlytics.sources.tables import load_table
 from prodlytics.streaming import jobs
+from prodlytics.streaming.upsert import start_upsert, stream_table
 from tests.oracle import assert_same, data_dir, spark_rows
 
 CASES = [
@@ -45,6 +46,17 @@ def test_shuffled_batches_with_a_restart(spark, scratch, table, job):
         assert spark_rows(out) == spark_rows(twin)
 
 
+def test_a_feed_read_again_replaces_its_rows(spark, scratch):
+    rows = load_table(spark, data_dir("odd"), "sub_orders")
+    rows.write.parquet(f"{scratch}/feed/sub_orders.parquet")
+    for run in range(2):
+        query = start_upsert(
+            jobs.sub_order_updates(stream_table(spark, f"{scratch}/feed", "sub_orders")),
+            f"{scratch}/state", f"{scratch}/checkpoint-{run}", ["id"])
+        query.awaitTermination()
+        assert spark.read.parquet(f"{scratch}/state").count() == rows.select("id").distinct().count()
+
+
 def test_continuous_run_then_catch_up_share_state(spark, scratch):
     base = data_dir("odd")
     rows = load_table(spark, base, "web_orders")
