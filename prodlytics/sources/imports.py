@@ -1,7 +1,7 @@
 """Parallel copies of operational tables into the warehouse.
 
-A copy is split into ``n`` disjoint key ranges read in parallel, plus one
-reader for NULL keys, so every source row lands exactly once whatever the
+A copy is split into ``n`` disjoint key ranges read in parallel, NULL keys
+included, so every source row lands exactly once whatever the
 spread of keys. The same split rules drive both JDBC sources
 (:func:`import_table`, :func:`import_query`) and any other DataFrame source
 (:func:`split_copy`), e.g. a replica landed as files.
@@ -17,11 +17,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Text split points interpolate between the least and greatest key in this
-# many-symbol alphabet (code points of the Basic Multilingual Plane).
-_TEXT_BASE = 65536
-_TEXT_DIGITS = 8
-
 
 def numeric_bounds(lo: int, hi: int, n: int) -> list[int]:
     """``n - 1`` increasing split points between ``lo`` and ``hi``."""
@@ -32,30 +27,15 @@ def numeric_bounds(lo: int, hi: int, n: int) -> list[int]:
     return [p for p in points if lo < p <= hi]
 
 
-def _text_to_number(s: str) -> int:
-    v = 0
-    for i in range(_TEXT_DIGITS):
-        ch = ord(s[i]) if i < len(s) else 0
-        v = v * _TEXT_BASE + min(ch, _TEXT_BASE - 1)
-    return v
-
-
-def _number_to_text(v: int) -> str:
-    chars = []
-    for _ in range(_TEXT_DIGITS):
-        chars.append(chr(v % _TEXT_BASE))
-        v //= _TEXT_BASE
-    s = "".join(reversed(chars)).rstrip("\0")
-    return "".join(c for c in s if not 0xD800 <= ord(c) <= 0xDFFF)
+def text_bounds_query(table: str, column: str, n: int, cast: str | None = None) -> str:
+    """Query for the split points that cut ``table`` into ``n`` equal ranges of a text key.
 
-
-def text_bounds(lo: str, hi: str, n: int) -> list[str]:
-    """``n - 1`` increasing text split points between keys ``lo`` and ``hi``."""
-    if n <= 1 or lo is None or hi is None or hi <= lo:
-        return []
-    a, b = _text_to_number(lo), _text_to_number(hi)
-    points = sorted({_number_to_text(a + (b - a) * i // n) for i in range(1, n)})
-    return [p for p in points if lo < p <= hi]
+    The database orders the keys itself, so the ranges are disjoint under its own rules
+    for comparing text, such as those that ignore case.
+    """
+    key = f"CAST({column} AS {cast})" if cast else column
+    return (f"(SELECT tile, MIN(k) AS lo FROM (SELECT {key} AS k, NTILE({n}) OVER (ORDER BY {key}) AS tile "
+            f"FROM {table} WHERE {column} IS NOT NULL) t GROUP BY tile) b")
 
 
 def range_predicates(column: str, bounds: list) -> list[Column]:
@@ -99,18 +79,16 @@ def range_predicate_sql(column: str, bounds: list, cast: str | None = None) -> l
 
 def split_copy(source: DataFrame, split_by: str, n: int = 4,
                columns: list[str] | None = None) -> DataFrame:
-    """Copy ``source`` as ``n`` range readers on ``split_by`` plus a NULL-key reader.
+    """Copy ``source`` in ``n`` ranges of ``split_by``, every row exactly once.
 
-    Bounds come from one aggregate over the key (the source's least and
-    greatest value). Each reader is a filtered scan, which the source can push
-    down; the union holds every row exactly once.
+    A text key is cut at its own quantiles, which Spark samples, in one scan. For other
+    keys one aggregate gives the least and greatest value; each range, and the rows with
+    a NULL key, are a filtered scan that the source can push down.
     """
+    if dict(source.dtypes)[split_by] == "string":
+        return source.repartitionByRange(n, split_by).select(*(columns or source.columns))
     lo, hi = source.agg(F.min(split_by), F.max(split_by)).first()
-    dtype = dict(source.dtypes)[split_by]
-    if dtype == "string":
-        bounds = text_bounds(lo, hi, n)
-    else:
-        bounds = numeric_bounds(lo, hi, n) if lo is not None else []
+    bounds = numeric_bounds(lo, hi, n) if lo is not None else []
     proj = source.select(*(columns or source.columns))
     if split_by not in proj.columns:
         readers = [source.where(p).select(*(columns or source.columns))
@@ -131,12 +109,15 @@ def import_table(spark: SparkSession, url: str, table: str, split_by: str,
     ``IS NULL`` reader. Bounds come from a query the database answers.
     """
     props = dict(properties or {})
+    if text_key:
+        tiles = spark.read.jdbc(url, text_bounds_query(table, split_by, n, cast), properties=props)
+        bounds = [lo for _, lo in sorted(tuple(r) for r in tiles.collect())][1:]
+        df = spark.read.jdbc(url, table, predicates=range_predicate_sql(split_by, bounds, cast),
+                             properties=props)
+        return df.select(*columns) if columns else df
     bounds_q = f"(SELECT MIN({split_by}) AS lo, MAX({split_by}) AS hi FROM {table}) b"
     lo, hi = spark.read.jdbc(url, bounds_q, properties=props).first()
-    if text_key:
-        preds = range_predicate_sql(split_by, text_bounds(lo, hi, n), cast)
-        df = spark.read.jdbc(url, table, predicates=preds, properties=props)
-    elif lo is None:
+    if lo is None:
         df = spark.read.jdbc(url, table, properties=props)
     else:
         df = spark.read.jdbc(url, table, column=split_by, lowerBound=int(lo),

@@ -59,13 +59,11 @@ def publish_catalog(df: DataFrame, table: str, mode: str = "append", n: int = 8)
     """Write report rows into an existing catalog table, matching columns by name.
 
     ``truncate`` replaces the rows with ``INSERT OVERWRITE`` into the existing
-    table, which keeps its definition; ``n`` bounds the number of writers.
+    table, which keeps its definition; ``n`` is the number of writers.
     """
     spark = df.sparkSession
     cols = [f.name for f in spark.table(table).schema.fields]
-    body = df.select(*cols)
-    if body.rdd.getNumPartitions() > n:
-        body = body.coalesce(n)
+    body = df.select(*cols).repartition(n)
     if mode == "append":
         body.write.insertInto(table, overwrite=False)
     elif mode in ("truncate", "overwrite"):

@@ -1,10 +1,11 @@
+import duckdb
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from prodlytics.operators.prepare import code_domains, normalize_import
 from prodlytics.sources.delimited import read_delimited, write_delimited
 from prodlytics.sources.imports import (
-    import_increment, numeric_bounds, split_copy, text_bounds,
+    import_increment, numeric_bounds, range_predicate_sql, split_copy, text_bounds_query,
 )
 
 SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("s", T.StringType()),
@@ -32,8 +33,26 @@ def test_split_copy_holds_every_row_once(spark):
 def test_split_bounds_are_increasing_and_disjoint():
     b = numeric_bounds(0, 100, 4)
     assert b == sorted(set(b)) and all(0 < x <= 100 for x in b)
-    t = text_bounds("A0001", "Z9999", 5)
-    assert t == sorted(set(t)) and all("A0001" < x <= "Z9999" for x in t)
+
+
+def test_text_keys_with_a_long_common_start_fill_every_range(spark):
+    df = spark.createDataFrame([(f"order-2024-{i:05d}",) for i in range(2000)] + [(None,)], "k string")
+    parts = split_copy(df, "k", 4).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) == 4 and sum(r["count"] for r in parts) == 2001
+    assert max(r["count"] for r in parts) < 1000
+
+
+def test_text_ranges_hold_each_key_once_where_case_is_ignored():
+    db = duckdb.connect()
+    db.execute("create table t (k varchar collate nocase)")
+    keys = ["Apple1", "apple2", "banana", "Kilo", "kilo", "Zulu", "mike", None, "it's", "echo"]
+    db.executemany("insert into t values (?)", [[k] for k in keys])
+    tiles = db.execute(f"select * from {text_bounds_query('t', 'k', 4)}").fetchall()
+    bounds = [lo for _, lo in sorted(tiles)][1:]
+    assert len(bounds) == 3
+    found = [r[0] for p in range_predicate_sql("k", bounds)
+             for r in db.execute(f"select k from t where {p}").fetchall()]
+    assert sorted(found, key=str) == sorted(keys, key=str)
 
 
 def test_increment_appends_only_new_ids(spark, scratch):
@@ -61,7 +80,6 @@ def test_code_domains_keep_exact_values(spark):
 
 
 def test_jdbc_split_predicates_are_disjoint_and_cover_nulls():
-    from prodlytics.sources.imports import range_predicate_sql
     preds = range_predicate_sql("order_no", ["b", "m"], cast="VARCHAR(64)")
     assert preds == ["CAST(order_no AS VARCHAR(64)) < 'b'",
                      "CAST(order_no AS VARCHAR(64)) >= 'b' AND CAST(order_no AS VARCHAR(64)) < 'm'",

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from prodlytics.functions.periods import PERIOD_KINDS, period_bounds
-from prodlytics.sources.imports import numeric_bounds, text_bounds
+from prodlytics.sources.imports import numeric_bounds
 
 
 def half_up(a: int, b: int, places: int) -> float | None:
@@ -35,13 +35,6 @@ def test_numeric_bounds_split_the_range(lo, width, n):
     assert all(lo < x <= hi for x in b)
 
 
-@given(st.text(min_size=1, max_size=12), st.text(min_size=1, max_size=12), st.integers(1, 16))
-def test_text_bounds_stay_between_the_keys(a, c, n):
-    lo, hi = min(a, c), max(a, c)
-    b = text_bounds(lo, hi, n)
-    assert b == sorted(set(b)) and all(lo < x <= hi for x in b)
-
-
 @given(st.dates(date(1990, 1, 1), date(2100, 12, 31)), st.sampled_from(PERIOD_KINDS))
 def test_period_bounds_are_ordered_and_near_the_run_date(d, kind):
     start, end = period_bounds(d, kind)
