@@ -51,10 +51,13 @@ def run(args: argparse.Namespace):
         return labels.advance_activity_partition(spark, args.base_dir, d, args.state_path)
     if args.job == "labels":
         return labels.behaviour_labels_daily(spark, args.base_dir, d, args.state_path)
-    if args.job == "funnel":
+    if args.job == "label-table":
+        return labels.user_label_table(spark, args.base_dir, d, args.state_path)
+    if args.job in ("funnel", "url-funnel"):
         grains = (args.period,) if args.period else funnel.FUNNEL_GRAINS
-        return funnel.site_code_funnel(spark, args.base_dir, d, grains,
-                                       funnel_path=args.state_path)
+        job = funnel.site_code_funnel if args.job == "funnel" else funnel.url_rule_funnel
+        return job(spark, args.base_dir, d, grains, args.product, args.state_path,
+                   args.serving_path)
     if args.job == "quality-report":
         return quality.client_log_quality_report(spark, args.base_dir, d, d)
     if args.job == "marts-reload":
@@ -72,7 +75,7 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="prodlytics")
     p.add_argument("job", choices=["device-state", "device-daily", "device-report",
                                    "member-activity", "labels",
-                                   "funnel", "renewal-cohorts", "marts-reload",
+                                   "label-table", "funnel", "url-funnel", "renewal-cohorts", "marts-reload",
                                    "quality-report"])
     p.add_argument("--base-dir", required=True, help="folder of the raw input tables")
     p.add_argument("--run-date", help="run date D, yyyy-MM-dd (default: latest day)")
@@ -80,6 +83,9 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--start", help="first expiry day for cohort jobs")
     p.add_argument("--end", help="last expiry day for cohort jobs")
     p.add_argument("--state-path", help="state or target table folder")
+    p.add_argument("--product", default=funnel.DEFAULT_PRODUCT,
+                   help="product label of a funnel's rows; funnels that share a table need their own")
+    p.add_argument("--serving-path", help="folder of the funnel's serving table")
     p.add_argument("--out", help="write the result here as Parquet")
     args = p.parse_args(argv)
     df = run(args)

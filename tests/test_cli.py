@@ -47,3 +47,19 @@ def test_quality_report_for_one_day(spark, scratch):
     got = spark.read.parquet(scratch + "/q").collect()
     whole = quality.client_log_quality_report(spark, base).where("day = date'2024-02-29'")
     assert len(got) == 1 and sorted(got) == sorted(whole.collect())
+
+
+def test_both_funnels_share_one_serving_table(spark, scratch):
+    for job, product in (("funnel", "editor"), ("url-funnel", "other-shop")):
+        cli.main([job, "--base-dir", data_dir("odd"), "--run-date", "2024-03-04", "--period",
+                  "month_to_date", "--product", product, "--state-path", scratch + "/funnel",
+                  "--serving-path", scratch + "/serving"])
+    stored = spark.read.parquet(scratch + "/funnel")
+    assert {r["product"] for r in stored.select("product").distinct().collect()} == {"editor", "other-shop"}
+    assert spark.read.parquet(scratch + "/serving").count() == stored.count()
+
+
+def test_label_table_from_the_command_line(spark, scratch):
+    cli.main(["label-table", "--base-dir", data_dir("odd"), "--run-date", "2024-03-04",
+              "--out", scratch + "/labels"])
+    assert len(spark.read.parquet(scratch + "/labels").columns) == 24
