@@ -36,8 +36,9 @@ FREQUENT_WORDS = 20_000  # encoded ahead of the documents
 SEEN_IN_TASK = 8  # a task reports words that it has met this often
 LONGEST_WORD = 64  # bytes of the longest word encoded ahead
 CACHED_WORDS = 100_000  # other words that a worker remembers
+PLAN_TEXT = 10_000  # characters kept of the plan that holds the rank map
 
-_MAP_PARTS = 1 << 16
+_MAP_PARTS = 1 << 14
 _NO_RANK = 1 << 30
 
 ENCODED = T.StructType([T.StructField("n_tokens", T.LongType()), T.StructField("ids", T.BinaryType())])
@@ -152,8 +153,16 @@ def frequent_words(docs: DataFrame, pattern: str = PATTERN, text: str = "text",
 def vocabulary(docs: DataFrame, ranks: dict[bytes, int], pattern: str = PATTERN,
                text: str = "text") -> Vocabulary:
     """A vocabulary that already knows the frequent words of ``docs``."""
-    words = frequent_words(docs, pattern, text).repartition(docs.sparkSession.sparkContext.defaultParallelism)
-    known = encode_words(words, ranks).toArrow()
+    spark = docs.sparkSession
+    words = frequent_words(docs, pattern, text).repartition(spark.sparkContext.defaultParallelism)
+    # Spark keeps the text of every plan it has run; with the map spelled out that is 14 MB each.
+    setting = "spark.sql.maxPlanStringLength"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, PLAN_TEXT)
+    try:
+        known = encode_words(words, ranks).toArrow()
+    finally:
+        spark.conf.set(setting, before)
     return Vocabulary(ranks, pattern, {
         w.as_py(): i.values.to_numpy().astype("<u4").tobytes() for w, i in zip(known["word"], known["ids"])})
 
