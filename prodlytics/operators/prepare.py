@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from prodlytics.functions.timecols import timestamp_utc_day
+
 # Characters the delimited warehouse format cannot hold inside a field.
 CONTROL_CHARACTERS = "[\\n\\r\\x01]"
 
@@ -90,4 +92,4 @@ def installer_events(log: DataFrame) -> DataFrame:
     """Installer log rows with a token: client, product, download and install state, day."""
     return (log.where(F.col("token").isNotNull())
             .select("client_sign", "product_id", "downstate", "installstate", "token",
-                    F.to_date("date").alias("day")))
+                    timestamp_utc_day("date").alias("day")))

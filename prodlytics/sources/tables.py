@@ -64,6 +64,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("is_old_member", I), ("last_visit", L), ("inputtime", L), ("updatetime", L),
         ("reg_country", S), ("from_brand", S), ("edm_subscribe_status", I),
         ("from_site", I)),
+    "installer_log": _schema(
+        ("client_sign", S), ("product_id", L), ("downstate", I), ("installstate", I),
+        ("token", S), ("date", T.TimestampType())),
     "products": _schema(
         ("product_id", L), ("name", S), ("brand_id", I), ("language_id", I),
         ("category_id", I), ("product_num", S)),

@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = ("client_log", "usage_stats", "web_log", "web_orders", "member_snapshots",
           "sub_orders", "order_lines", "billing", "order_channels", "customer_shards",
-          "products", "code_lookup")
+          "installer_log", "products", "code_lookup")
 
 
 def data_dir(name: str) -> str:

@@ -8,7 +8,7 @@ from prodlytics.plans import result_sql, result_sql_names
 from tests.oracle import assert_same, data_dir
 
 MODULES = ["plans.devices", "plans.labels", "plans.funnel", "plans.renewal", "plans.marts",
-           "plans.imports", "plans.quality", "streaming.jobs"]
+           "plans.imports", "plans.quality", "plans.usage", "streaming.jobs"]
 
 
 def job(name):
