@@ -1,6 +1,4 @@
 """DataFrame-to-DataFrame analytics: no clock, no table names, no writes.
 
-Operators build lazy plans; the only work they start themselves is the
-bounded row count that decides whether a dimension is small enough to
-broadcast (:func:`prodlytics.functions.joins.small_dimension`).
+Operators build lazy plans.
 """

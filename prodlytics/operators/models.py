@@ -165,21 +165,26 @@ def churn_examples(log: DataFrame, cutoff: date, lookback_days: int = 28,
     launches = dev.launches(before)
     recent_lo = cutoff - timedelta(days=lookback_days)
     age = F.datediff(F.lit(cutoff), F.col("day"))
-    feats = (launches.groupBy(*dev.KEY)
+    # Two aggregations, first by day or account, count distinct values without copying rows.
+    feats = (launches.groupBy(*dev.KEY, "day")
+             .agg(F.count("*").alias("n"), F.collect_set("app_version").alias("used"))
+             .groupBy(*dev.KEY)
              .agg(F.min("day").alias("first"), F.max("day").alias("last"),
-                  F.count_distinct(F.when(age <= 28, F.col("day"))).alias("days_28"),
-                  F.count_distinct(F.when(age <= 14, F.col("day"))).alias("days_14"),
-                  F.count_distinct(F.when(age <= 7, F.col("day"))).alias("days_7"),
-                  F.count(F.when(age <= 28, 1)).alias("launches_28"),
-                  F.count_distinct("app_version").alias("versions"))
+                  F.count(F.when(age <= 28, 1)).alias("days_28"),
+                  F.count(F.when(age <= 14, 1)).alias("days_14"),
+                  F.count(F.when(age <= 7, 1)).alias("days_7"),
+                  F.sum(F.when(age <= 28, F.col("n"))).alias("launches_28"),
+                  F.size(F.array_distinct(F.flatten(F.collect_set("used")))).alias("versions"))
              .where(F.col("last") >= F.lit(recent_lo)))
     activity = (before.where(F.col("devid").isNotNull()
                              & (F.col("day") >= F.lit(recent_lo)))
                 .select(dev.dev_type().alias("dev_type"), "devid", "logitem", "wsid")
+                .groupBy(*dev.KEY, "wsid")
+                .agg(F.count("*").alias("n"),
+                     F.count(F.when(F.col("logitem") == "export_success", 1)).alias("exports"))
                 .groupBy(*dev.KEY)
-                .agg(F.count(F.lit(1)).alias("events_28"),
-                     F.count(F.when(F.col("logitem") == "export_success", 1)).alias("exports_28"),
-                     F.count_distinct("wsid").alias("accounts")))
+                .agg(F.sum("n").alias("events_28"), F.sum("exports").alias("exports_28"),
+                     F.count("wsid").alias("accounts")))
     ex = (feats.join(activity, dev.KEY, "left")
           .select(*dev.KEY,
                   F.datediff(F.lit(cutoff), F.col("last")).cast("double").alias("since_last"),

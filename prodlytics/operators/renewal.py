@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prodlytics.functions.codes import TERM, TIER, decode
-from prodlytics.functions.joins import small_dimension
 from prodlytics.functions.timecols import epoch_bounds, epoch_day
 
 LOCAL_OFFSET_HOURS = 8
@@ -89,7 +88,7 @@ def renewal_cohorts(snapshots: DataFrame, code_lookup: DataFrame, orders: DataFr
     qualifying orders counts twice on both sides, and repeated snapshot rows
     count each time. See :func:`renewal_cohorts_per_member` for the other reading.
     """
-    members = cohort_members(snapshots, small_dimension(channels(code_lookup)), start, end,
+    members = cohort_members(snapshots, channels(code_lookup), start, end,
                              window_days)
     joined = _band_join(members, paid_orders(orders, start, end, window_days, paid), window_days)
     return (joined.groupBy(*COHORT_KEYS)
@@ -102,7 +101,7 @@ def renewal_cohorts_per_member(snapshots: DataFrame, code_lookup: DataFrame, ord
                                paid: tuple[str, ...] = ("20",)) -> DataFrame:
     """Cohort counts with each expiring member once and only their earliest qualifying order
     (earliest ``inputtime``, then least order id)."""
-    members = cohort_members(snapshots, small_dimension(channels(code_lookup)), start, end,
+    members = cohort_members(snapshots, channels(code_lookup), start, end,
                              window_days).distinct()
     joined = _band_join(members, paid_orders(orders, start, end, window_days, paid), window_days)
     first = (joined.groupBy("stat_date", "uid")
@@ -225,7 +224,7 @@ def upcoming_expiries(snapshot: DataFrame, code_lookup: DataFrame, taken_on: dat
                  decode("pay_mode", TERM).alias("expire_time_type"))
          .where(F.col("expire_date").between(F.lit(taken_on),
                                              F.lit(taken_on + timedelta(days=horizon_days)))))
-    j = m.join(small_dimension(channels(code_lookup)), "channel_code", "left")
+    j = m.join(channels(code_lookup), "channel_code", "left")
     return (j.withColumn("channel", F.coalesce("channel", F.lit("missing")))
             .groupBy("expire_date", "channel", "expire_user_level", "expire_time_type")
             .agg(F.count_distinct("uid").alias("members")))

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from prodlytics.plans import devices, funnel, labels, marts, quality, renewal
 from prodlytics.session import build_session
+from prodlytics.sources.tables import load_table
 
 
 def _date(s: str | None) -> date | None:
@@ -65,6 +66,13 @@ def run(args: argparse.Namespace):
             raise SystemExit("--state-path is required (folder of the marts)")
         as_of = d or marts.DEFAULT_AS_OF
         return marts.reload_marts(spark, args.base_dir, args.state_path, as_of)["customer_mart"]
+    if args.job == "renewal-chain":
+        if None in (d, args.members, args.state_path):
+            raise SystemExit("--run-date, --members and --state-path (folder of the chain's tables) "
+                             "are required")
+        return renewal.renewal_daily_chain(
+            spark, spark.read.parquet(args.members), load_table(spark, args.base_dir, "sub_orders"),
+            load_table(spark, args.base_dir, "code_lookup"), d, args.state_path)
     if args.job == "renewal-cohorts":
         return renewal.renewal_cohort_backfill(spark, args.base_dir, _date(args.start),
                                                _date(args.end), args.state_path)
@@ -75,7 +83,8 @@ def main(argv: list[str] | None = None) -> None:
     p = argparse.ArgumentParser(prog="prodlytics")
     p.add_argument("job", choices=["device-state", "device-daily", "device-report",
                                    "member-activity", "labels",
-                                   "label-table", "funnel", "url-funnel", "renewal-cohorts", "marts-reload",
+                                   "label-table", "funnel", "url-funnel", "renewal-cohorts",
+                                   "renewal-chain", "marts-reload",
                                    "quality-report"])
     p.add_argument("--base-dir", required=True, help="folder of the raw input tables")
     p.add_argument("--run-date", help="run date D, yyyy-MM-dd (default: latest day)")
@@ -85,6 +94,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--state-path", help="state or target table folder")
     p.add_argument("--product", default=funnel.DEFAULT_PRODUCT,
                    help="product label of a funnel's rows; funnels that share a table need their own")
+    p.add_argument("--members", help="live member table that the renewal chain imports")
     p.add_argument("--serving-path", help="folder of the funnel's serving table")
     p.add_argument("--out", help="write the result here as Parquet")
     args = p.parse_args(argv)

@@ -18,6 +18,7 @@ RENEWAL_SCORE = (date(2024, 3, 1), date(2024, 3, 24))
 CHURN_SCORING_DATE = date(2024, 3, 1)
 CHURN_LOOKBACK_DAYS = 28
 CHURN_HORIZON_DAYS = 28
+CHURN_TRAINING_CUTOFFS = 4  # weekly cut-off dates that a model learns from
 
 
 def renewal_propensity(spark: SparkSession, base_dir: str,
@@ -26,7 +27,7 @@ def renewal_propensity(spark: SparkSession, base_dir: str,
     """Probability that each member of the scored cohorts renews, learned from earlier cohorts.
 
     Features use only the snapshot seven days before expiry, its channel and
-    orders placed before that snapshot; labels of scored rows are never read.
+    orders placed before that snapshot; labels of scored rows are not used.
     """
     snaps = load_table(spark, base_dir, "member_snapshots")
     codes = load_table(spark, base_dir, "code_lookup")
@@ -41,16 +42,18 @@ def renewal_propensity(spark: SparkSession, base_dir: str,
 
 def churn_training_cutoffs(scoring_date: date, lookback: int = CHURN_LOOKBACK_DAYS,
                            horizon: int = CHURN_HORIZON_DAYS, first_day: date | None = None,
-                           step_days: int = 7) -> list[date]:
-    """Cut-off dates whose label windows close before ``scoring_date`` (latest first)."""
-    out = []
-    c = scoring_date - timedelta(days=horizon)
-    while first_day is None or c - timedelta(days=lookback) >= first_day:
-        out.append(c)
-        c -= timedelta(days=step_days)
-        if len(out) >= 4:
-            break
-    return out
+                           step_days: int = 7, most: int = CHURN_TRAINING_CUTOFFS) -> list[date]:
+    """Cut-off dates whose label windows close before ``scoring_date`` (latest first).
+
+    The ``most`` recent ones with a whole lookback in the log. On a log too short for one, the
+    latest cut-off is used with the days that there are; without any, ``ValueError``.
+    """
+    latest = scoring_date - timedelta(days=horizon)
+    if first_day is not None and first_day >= latest:
+        raise ValueError(f"training needs log days before {latest}; the first is {first_day}")
+    cutoffs = [latest - timedelta(days=i * step_days) for i in range(most)]
+    whole = [c for c in cutoffs if first_day is None or c - timedelta(days=lookback) >= first_day]
+    return whole or [latest]
 
 
 def device_churn_prediction(spark: SparkSession, base_dir: str,

@@ -63,3 +63,13 @@ def test_label_table_from_the_command_line(spark, scratch):
     cli.main(["label-table", "--base-dir", data_dir("odd"), "--run-date", "2024-03-04",
               "--out", scratch + "/labels"])
     assert len(spark.read.parquet(scratch + "/labels").columns) == 24
+
+
+def test_renewal_chain_from_the_command_line(spark, scratch):
+    base, d = data_dir("odd"), date(2024, 3, 4)
+    (spark.read.parquet(f"{base}/member_snapshots.parquet").where(f"snapshot_date = date'{d}'")
+     .drop("snapshot_date").write.parquet(scratch + "/members"))
+    cli.main(["renewal-chain", "--base-dir", base, "--run-date", d.isoformat(),
+              "--members", scratch + "/members", "--state-path", scratch + "/chain"])
+    taken = spark.read.parquet(scratch + "/chain/snapshots").select("snapshot_date").distinct()
+    assert [r[0] for r in taken.collect()] == [d]

@@ -99,3 +99,14 @@ def test_any_order_time_gives_a_segment(spark):
     lines = spark.createDataFrame([(i + 1, "n", t) for i, t in enumerate(times)],
                                   "uid long, order_no string, inputtime string")
     assert purchase_segments(lines, date(2024, 4, 1)).count() == len(times)
+
+
+def test_order_fact_with_one_row_per_line(spark):
+    from prodlytics.plans import marts as jobs
+    from tests.oracle import data_dir
+    base = data_dir("odd")
+    total = F.sum("amount")
+    facts = jobs.order_fact_mart(spark, base, one_per_line=True)
+    sold = spark.read.parquet(f"{base}/order_lines.parquet").dropDuplicates(["id"])
+    assert facts.agg(F.count("*"), F.count_distinct("id"), total).first() == sold.agg(
+        F.count("*"), F.count_distinct("id"), total).first()

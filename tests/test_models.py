@@ -1,5 +1,8 @@
 """Held-out quality and absence of leakage for the modelling jobs."""
 
+from datetime import timedelta
+
+import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -69,3 +72,12 @@ def test_segments_cover_every_account(spark):
     from prodlytics.plans.labels import member_activity_daily
     assert seg.count() == member_activity_daily(spark, base).count()
     assert {r.segment for r in seg.select("segment").distinct().collect()} <= {0, 1, 2}
+
+
+def test_training_cutoffs_of_short_logs():
+    day = jobs.CHURN_SCORING_DATE
+    latest = day - timedelta(days=28)
+    assert len(jobs.churn_training_cutoffs(day)) == jobs.CHURN_TRAINING_CUTOFFS
+    assert jobs.churn_training_cutoffs(day, first_day=latest - timedelta(days=3)) == [latest]
+    with pytest.raises(ValueError):
+        jobs.churn_training_cutoffs(day, first_day=latest)
