@@ -59,6 +59,9 @@ def run(args: argparse.Namespace):
         job = funnel.site_code_funnel if args.job == "funnel" else funnel.url_rule_funnel
         return job(spark, args.base_dir, d, grains, args.product, args.state_path,
                    args.serving_path)
+    if args.job == "funnel-report":
+        return funnel.funnel_serving_report(spark, args.base_dir, d, args.period or "trailing_week",
+                                            args.state_path, args.serving_path)
     if args.job == "quality-report":
         return quality.client_log_quality_report(spark, args.base_dir, d, d)
     if args.job == "marts-reload":
@@ -84,7 +87,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("job", choices=["device-state", "device-daily", "device-report",
                                    "member-activity", "labels",
                                    "label-table", "funnel", "url-funnel", "renewal-cohorts",
-                                   "renewal-chain", "marts-reload",
+                                   "renewal-chain", "funnel-report", "marts-reload",
                                    "quality-report"])
     p.add_argument("--base-dir", required=True, help="folder of the raw input tables")
     p.add_argument("--run-date", help="run date D, yyyy-MM-dd (default: latest day)")

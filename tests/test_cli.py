@@ -73,3 +73,19 @@ def test_renewal_chain_from_the_command_line(spark, scratch):
               "--members", scratch + "/members", "--state-path", scratch + "/chain"])
     taken = spark.read.parquet(scratch + "/chain/snapshots").select("snapshot_date").distinct()
     assert [r[0] for r in taken.collect()] == [d]
+
+
+def test_funnel_report_keeps_products_and_grains_apart(spark, scratch):
+    from prodlytics.operators.funnel import SERVING_COLUMNS
+    from prodlytics.plans import funnel
+    base, d = data_dir("odd"), date(2024, 3, 1)  # a first of the month: two grains share a date
+    for period in ("month_to_date", "day", "day"):
+        cli.main(["funnel-report", "--base-dir", base, "--run-date", d.isoformat(), "--period", period,
+                  "--state-path", scratch + "/funnel", "--serving-path", scratch + "/serving",
+                  "--out", scratch + "/" + period])
+    want = (funnel.site_code_funnel(spark, base, d, ("day",), "effects")
+            .union(funnel.url_rule_funnel(spark, base, d, ("day",), "editor"))).select(*SERVING_COLUMNS)
+    rows = sorted(map(str, want.collect()))
+    served = spark.read.parquet(scratch + "/serving").where("date_type = 'day'")
+    assert rows and rows == sorted(map(str, spark.read.parquet(scratch + "/day").collect()))
+    assert rows == sorted(map(str, served.select(*SERVING_COLUMNS).collect()))
