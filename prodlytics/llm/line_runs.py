@@ -7,11 +7,12 @@ rank is a fingerprint of its lines rather than a dense number, because deletion
 which suffixes share a prefix and never which line sorts first; a doubling step so
 needs no exchange, however many documents there are.
 
-Suffixes that share at least ``min_words`` words of whole lines are one interval of
-longest common prefixes, found by an equal pair of ranks that together span those
-lines. Each interval keeps its first suffix in document order. The union of what the
-other suffixes of all intervals cover is exactly the later copies of the maximal
-repeated runs.
+Two kinds of runs are compared: the shortest one of at least ``min_words`` words that
+starts at each line, and the shortest one that ends with it. An equal pair of ranks that
+together span its lines finds the copies of a run, and the first in document order stays.
+A line of a longer repeated run has ``min_words`` words from there to the run's end, or
+else the shortest run that ends where the long one does holds it. So the union of both
+kinds is exactly the later copies of the maximal repeated runs.
 """
 
 from __future__ import annotations
@@ -34,10 +35,11 @@ def _joined(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def run_keys(data: np.ndarray, offsets: np.ndarray, min_words: int = MIN_WORDS):
-    """Shortest run of at least ``min_words`` words from every line of a block of texts.
+    """Shortest runs of at least ``min_words`` words from and up to every line of a block of texts.
 
     Returns the text number, first line, line after the last, and two 64-bit keys that
-    are equal for equal runs. Empty lines neither start nor break a run.
+    are equal for equal runs. Each run is returned once. Empty lines neither start, end
+    nor break a run.
     """
     begin, end, before = at.spans(data, offsets, at.LINE)
     word, _, _ = at.spans(data, offsets, at.SPACE_WORD)
@@ -45,9 +47,14 @@ def run_keys(data: np.ndarray, offsets: np.ndarray, min_words: int = MIN_WORDS):
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(before))
     line = np.searchsorted(feeds, begin) - np.searchsorted(feeds, offsets[text])
     total = np.append(np.searchsorted(word, begin), len(word))
-    last = np.searchsorted(total, total[:-1] + min_words)  # the line after the run
-    at_line = np.flatnonzero((last <= before[text + 1]) & (total[1:] > total[:-1]))
-    n = last[at_line] - at_line
+    stop = np.searchsorted(total, total[:-1] + min_words)  # the line after the run from each line
+    start = np.searchsorted(total, total[1:] - min_words, "right") - 1  # of the run up to each line
+    from_line = np.flatnonzero(stop <= before[text + 1])
+    up_to = np.flatnonzero(start >= before[text])
+    up_to = up_to[stop[start[up_to]] != up_to + 1]
+    at_line = np.concatenate([from_line, start[up_to]])
+    last = np.concatenate([stop[from_line] - 1, up_to])
+    n = last + 1 - at_line
     keys = []
     for exact in (True, False):
         rank = at.span_fingerprints(data, begin, end, exact)
@@ -61,7 +68,7 @@ def run_keys(data: np.ndarray, offsets: np.ndarray, min_words: int = MIN_WORDS):
             rank = np.append(_joined(rank[:-step], rank[step:]), np.zeros(step, np.uint64))
             step *= 2
         keys.append(_joined(key, n.astype(np.uint64)).view(np.int64))
-    return text[at_line], line[at_line], line[last[at_line] - 1] + 1, *keys
+    return text[at_line], line[at_line], line[last] + 1, *keys
 
 
 def _runs(docs: DataFrame, text: str, min_words: int) -> DataFrame:

@@ -1,31 +1,39 @@
 import random
 
+import numpy as np
+
 from prodlytics.llm import line_runs
 
 
 def brute_force(docs, min_words):
-    """Delete every line inside a run of min_words words that also stands earlier."""
-    seen, out = {}, []
+    """Delete the later copy of every longest common run of at least min_words words.
+
+    All lines stand in one row, in document order. Shifted against itself by any number of
+    lines, the row shows each longest common run as an unbroken stretch of equal lines.
+    """
     order = sorted(set(docs), key=lambda d: (d[0] is None, d[0] or 0))
-    for doc_id, text in order:
-        lines = [(i, x) for i, x in enumerate((text or "").split("\n")) if x]
-        gone = set()
-        for a in range(len(lines)):
-            n = 0
-            for b in range(a, len(lines)):
-                n += len(lines[b][1].split())
-                if n >= min_words:
-                    break
-            if n < min_words or not lines[a][1].split():
-                continue
-            run = tuple(x for _, x in lines[a:b + 1])
-            if run in seen:
-                gone.update(range(lines[a][0], lines[b][0] + 1))
-            seen.setdefault(run, doc_id)
+    number, row, words, place = {}, [], [], []
+    for k, (_, text) in enumerate(order):
+        for i, x in enumerate((text or "").split("\n")):
+            if x:
+                row.append(number.setdefault(x, len(number)))
+                words.append(len(x.split()))
+                place.append((k, i))
+        row.append(-1 - k)  # equal to no other line
+        words.append(0)
+        place.append((k, None))
+    row, before = np.array(row), np.cumsum([0, *words])
+    gone = [set() for _ in order]
+    for shift in range(1, len(row)):
+        edge = np.flatnonzero(np.diff(np.concatenate([[0], row[shift:] == row[:-shift], [0]]))) + shift
+        for a, b in edge.reshape(-1, 2):
+            if before[b] - before[a] >= min_words:
+                gone[place[a][0]].update(range(place[a][1], place[b - 1][1] + 1))
+    by = {}
+    for (doc_id, text), lines in zip(order, gone):
         kept = None if text is None else "\n".join(
-            x for i, x in enumerate(text.split("\n")) if i not in gone)
-        out.append((doc_id, kept, len(gone)))
-    by = {(d, t): o for (d, t), o in zip(order, out)}
+            x for i, x in enumerate(text.split("\n")) if i not in lines)
+        by[doc_id, text] = (doc_id, kept, len(lines))
     return sorted((by[d] for d in docs), key=str)
 
 
@@ -43,6 +51,13 @@ def test_equals_brute_force(spark):
     assert got == brute_force(docs, 8)
 
 
+def test_short_last_lines_of_a_copy_go_too(spark):
+    passage = "\n".join([" ".join(f"w{i}" for i in range(60)), "and five words more here"])
+    df = spark.createDataFrame([(1, passage), (2, passage), (3, f"new\n{passage}\nend")], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in line_runs.delete_repeated_runs(df).collect()}
+    assert out == {1: passage, 2: "", 3: "new\nend"}
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "doc_id long, text string")
     assert line_runs.delete_repeated_runs(df).count() == 0
