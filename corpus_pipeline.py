@@ -39,8 +39,11 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    groups = near_duplicates.near_duplicate_groups(docs)
+    """Keep the document with the smallest id of every group of near copies.
+
+    Near copies have at least 80% of their shingles in common.
+    """
+    groups = near_duplicates.near_duplicate_groups(docs, percent=80)
     return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti") \
         .select(*docs.columns)
 

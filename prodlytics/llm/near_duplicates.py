@@ -3,7 +3,7 @@
 A document is the set of its distinct shingles of five words. Its sketch has 256
 buckets. Each bucket keeps the smallest of its own hashes of the shingles, compressed
 to the number of leading zeros and the ten bits after them: 16 bits whatever the size of
-the set. Bands of eight buckets find documents to compare. Their estimated similarity,
+the set. Bands of a few buckets find documents to compare. Their estimated similarity,
 corrected for compressed values that agree by chance, decides what is worth confirming
 on the sets themselves.
 
@@ -16,6 +16,8 @@ that could join two components is left out.
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +29,11 @@ from prodlytics.llm.components import (by_cell, connected_components, fixed_rows
 from prodlytics.sources.tables import table_path
 
 SHINGLE = 5
-BUCKETS, BAND = 256, 8
+BUCKETS = 256
 MANTISSA = 10
 BROADCAST_NODES = 1_000_000  # ids of documents to confirm that are sent to every task
 PERCENT = 85  # linked: 100 * shared shingles >= PERCENT * all shingles of both
+MISSED = 1e-4  # chance that two sets of just that similarity share no band
 
 _rng = np.random.default_rng(71)
 _XOR = _rng.integers(0, 2**32, BUCKETS, dtype=np.uint32)
@@ -82,8 +85,15 @@ def similarity(low: np.ndarray, other: np.ndarray, n: np.ndarray, m: int) -> np.
     return np.minimum((equal - 1 / 256) / (1 - 1 / 256), np.minimum(n, m) / np.maximum(n, m))
 
 
-# Four standard deviations below the threshold.
-WORTH_CONFIRMING = PERCENT / 100 - 4 * (PERCENT / 100 * (1 - PERCENT / 100) / BUCKETS) ** 0.5
+def worth_confirming(percent: int) -> float:
+    """Least estimate to confirm: four standard deviations below the threshold."""
+    return percent / 100 - 4 * (percent / 100 * (1 - percent / 100) / BUCKETS) ** 0.5
+
+
+def band_size(percent: int) -> int:
+    """Buckets in a band: as many as miss no more than ``MISSED`` of the links."""
+    missed = lambda size: (1 - (percent / 100) ** size) ** (BUCKETS // size)
+    return max((size for size in range(1, BUCKETS + 1) if missed(size) <= MISSED), default=1)
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
@@ -103,12 +113,12 @@ def _signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "doc long, n long, k1 long, k2 long, sketch binary")
 
 
-def _shared_enough(a: np.ndarray, b: np.ndarray) -> bool:
+def _shared_enough(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether two sorted sets are linked."""
     if not len(a) or not len(b):
         return False
     both = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
-    return 100 * both >= PERCENT * (len(a) + len(b) - both)
+    return 100 * both >= percent * (len(a) + len(b) - both)
 
 
 def _sets(bodies: pa.Array) -> list[np.ndarray]:
@@ -120,11 +130,11 @@ def _sets(bodies: pa.Array) -> list[np.ndarray]:
     return out
 
 
-def _forest(rows: pa.RecordBatch, cuts: np.ndarray):
+def _forest(rows: pa.RecordBatch, cuts: np.ndarray, percent: int):
     """Edges of a spanning forest of each cell, the most similar pairs first."""
     node, n = (rows.column(c).to_numpy() for c in ("node", "n"))
     sketch = fixed_rows(rows.column("sketch"), np.uint8)
-    out = []
+    least, out = worth_confirming(percent), []
     for start, stop in zip(cuts[:-1], cuts[1:]):
         rest = np.arange(start + 1, stop)
         best, parent, now = np.full(len(rest), -1.0), np.zeros(len(rest), np.int64), start
@@ -134,25 +144,25 @@ def _forest(rows: pa.RecordBatch, cuts: np.ndarray):
             best[closer], parent[closer] = like[closer], now
             k = int(best.argmax())
             now = rest[k]
-            if best[k] >= WORTH_CONFIRMING:
+            if best[k] >= least:
                 out.append((node[now], node[parent[k]]))
             rest, best, parent = (np.delete(x, k) for x in (rest, best, parent))
     pairs = np.array(out, np.int64).reshape(-1, 2)
     return pairs.max(1, initial=-2**63), pairs.min(1, initial=2**63 - 1)
 
 
-def _across(rows: pa.RecordBatch, cuts: np.ndarray):
+def _across(rows: pa.RecordBatch, cuts: np.ndarray, percent: int):
     """Links that join different components of a cell; links within one are not looked for."""
     node, n, own = (rows.column(c).to_numpy() for c in ("node", "n", "component"))
     sketch, own = fixed_rows(rows.column("sketch"), np.uint8), own.copy()
     shingles = _sets(rows.column("body"))
-    out = []
+    least, out = worth_confirming(percent), []
     for start, stop in zip(cuts[:-1], cuts[1:]):
         for i in range(start, stop - 1):
             other = i + 1 + np.flatnonzero(own[i + 1:stop] != own[i])
             like = similarity(sketch[other], sketch[i], n[other], n[i])
-            for j in other[like >= WORTH_CONFIRMING]:
-                if own[i] != own[j] and _shared_enough(shingles[i], shingles[j]):
+            for j in other[like >= least]:
+                if own[i] != own[j] and _shared_enough(shingles[i], shingles[j], percent):
                     out.append((node[i], node[j]))
                     here = own[start:stop]
                     here[here == own[j]] = own[i]
@@ -160,21 +170,23 @@ def _across(rows: pa.RecordBatch, cuts: np.ndarray):
     return pairs[:, 0], pairs[:, 1]
 
 
-def _confirmed(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, bodies: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     def run(batches):
         for batch in batches:
-            linked = [_shared_enough(a, b) for a, b in zip(_sets(batch.column(2)), _sets(batch.column(3)))]
+            linked = [_shared_enough(a, b, percent)
+                      for a, b in zip(_sets(batch.column(2)), _sets(batch.column(3)))]
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
     side = lambda c: bodies.select(F.col("node").alias(c), F.col("body").alias(f"{c}_body"))
     return (pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_body", "b_body")
             .mapInArrow(run, "a long, b long"))
 
 
-def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+                          percent: int = PERCENT) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for every row of ``docs``.
 
-    A component is what links of at least ``PERCENT`` percent similarity join; its id is
+    A component is what links of at least ``percent`` percent similarity join; its id is
     its smallest document id and that document is kept. Null, empty and wordless texts
     have no shingles and are linked with nothing; a text of under five words is one
     shingle. A row without an id is kept and has no component. ``doc_id`` is an integer;
@@ -184,17 +196,18 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     signed = stored(_signatures(docs), "sketches")
     nodes = stored(signed.where("n > 0 and doc is not null").groupBy("k1", "k2", "n")
                    .agg(F.min("doc").alias("node"), F.first("sketch").alias("sketch")), "nodes")
+    band = band_size(percent)
     keys = nodes.select("node", F.explode(F.array(*(
-        F.xxhash64(F.lit(b), F.substring("sketch", b + 1, BAND), F.substring("sketch", BUCKETS + b + 1, BAND))
-        for b in range(0, BUCKETS, BAND)))).alias("bucket"))
+        F.xxhash64(F.lit(b), F.substring("sketch", b + 1, band), F.substring("sketch", BUCKETS + b + 1, band))
+        for b in range(0, BUCKETS - band + 1, band)))).alias("bucket"))
     cells = stored(shared_cells(keys), "cells")
     sketches = nodes.select("node", "n", F.substring("sketch", BUCKETS + 1, BUCKETS).alias("sketch"))
-    pairs = stored(by_cell(cells.join(sketches, "node"), _forest, "a long, b long").distinct(), "pairs")
+    pairs = stored(by_cell(cells.join(sketches, "node"), partial(_forest, percent=percent), "a long, b long").distinct(), "pairs")
     ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
     few = ends.count() <= BROADCAST_NODES
     bodies = stored(docs.withColumnRenamed("doc", "node").join(
         F.broadcast(ends) if few else ends, "node", "left_semi"), "bodies")
-    links = stored(_confirmed(pairs, bodies), "confirmed")
+    links = stored(_confirmed(pairs, bodies, percent), "confirmed")
 
     joined = connected_components(links)
     known = (cells.where("m > 2").join(ends, "node", "left_semi").join(joined, "node", "left")
@@ -202,7 +215,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     mixed = (known.groupBy("bucket", "cell").agg(F.min("component").alias("x"), F.max("component").alias("y"))
              .where("x != y").select("bucket", "cell"))
     more = by_cell(known.join(mixed, ["bucket", "cell"]).join(sketches, "node").join(bodies, "node"),
-                   _across, "a long, b long")
+                   partial(_across, percent=percent), "a long, b long")
     joined = connected_components(links.union(more))
 
     group = nodes.select("k1", "k2", "n", "node").join(joined, "node", "left").select(
@@ -215,4 +228,4 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
 
 def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
-    return near_duplicate_groups(spark.read.parquet(table_path(base_dir, "documents")))
+    return near_duplicate_groups(spark.read.parquet(table_path(base_dir, "documents")), percent=85)

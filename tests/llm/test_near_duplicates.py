@@ -12,7 +12,7 @@ def shingles(text):
     return {tuple(w[i:i + 5]) for i in range(max(1, len(w) - 4))} if w else set()
 
 
-def brute_force(docs):
+def brute_force(docs, percent):
     sets = {i: shingles(t) for i, t in docs if i is not None}
     root = {i: i for i in sets}
 
@@ -24,7 +24,7 @@ def brute_force(docs):
     for k, a in enumerate(ids):
         for b in ids[:k]:
             both = len(sets[a] & sets[b])
-            if both and 100 * both >= 85 * len(sets[a] | sets[b]):
+            if both and 100 * both >= percent * len(sets[a] | sets[b]):
                 x, y = sorted((find(a), find(b)))
                 root[y] = x
     return sorted(((i, len(shingles(t)), None if i is None else find(i), i is None or find(i) == i)
@@ -51,13 +51,13 @@ def corpus():
     return docs + [(1, None), (2, ""), (3, " \n "), (None, texts[0]), docs[5], (4, "x y " * 30000), (5, "x y " * 30001)]
 
 
-@pytest.mark.parametrize("cell_rows", [2048, 9])
-def test_equals_brute_force(spark, monkeypatch, cell_rows):
+@pytest.mark.parametrize("cell_rows, percent", [(2048, 85), (9, 85), (2048, 80)])
+def test_equals_brute_force(spark, monkeypatch, cell_rows, percent):
     monkeypatch.setattr(components.shared_cells, "__defaults__", (cell_rows, False))
     docs = corpus()
     df = spark.createDataFrame([(*d, 0, 0) for d in docs], "doc_id long, text string, node int, n int")
-    got = sorted((tuple(r) for r in near_duplicate_groups(df).collect()), key=str)
-    assert got == brute_force(docs)
+    got = sorted((tuple(r) for r in near_duplicate_groups(df, percent=percent).collect()), key=str)
+    assert got == brute_force(docs, percent)
 
 
 def test_empty_table(spark):

@@ -22,3 +22,13 @@ def test_no_documents(spark):
     docs = spark.read.parquet(f"{base}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, base).count() == 0
+
+
+def test_near_copies_from_four_fifths_on_go(spark):
+    words = [f"w{i}" for i in range(104)]  # 100 shingles
+    changed = lambda *at: " ".join("new" if i in at else w for i, w in enumerate(words))
+    # A new word changes five shingles: 1 and 2 share 90 of 110, 2 and 3 share 85 of 115.
+    docs = spark.createDataFrame([(1, changed()), (2, changed(20, 60)), (3, changed(20, 60, 80, 40, 90))],
+                                 "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
