@@ -1,8 +1,9 @@
 """Judge page addresses by fixed rules and, where none fits, by a learned path tree.
 
-The tree has a level for each segment of a host's paths. A segment that few of the pages
-share, such as a number or a title, is variable and becomes a wildcard. Branches whose
-labelled pages are as good as their siblings' become one as well. What is left is a
+The tree has a level for each segment of a host's paths. A segment with too few labelled
+pages to judge it by, such as a number or a title, becomes a wildcard, however large or
+small its part of the host is. Branches whose labelled pages are as good as their
+siblings' become one as well. What is left is a
 template like ``/en/*``. A template is rejected when the share of good pages among its
 labelled ones, smoothed towards the share of all pages, is too low.
 """
@@ -23,8 +24,8 @@ RULES = [
 ]
 
 DEPTH = 6  # segments that the tree tells apart; the rest of a longer path is one more
-LEAST_SHARE = 0.05  # of its parent's pages, for a segment to be a branch
 DIFFERENT = 2.0  # standard errors between a branch's share of good pages and its parent's
+LEAST_LABELLED = 5  # pages of a branch; where half are good, fewer are never that far apart
 PRIOR_PAGES = 10.0  # weight of the overall share in a template's purity
 LEAST_PURITY = 0.5
 
@@ -49,7 +50,7 @@ def matching_rule(host: Column, path: Column, rules: list[tuple[str, str, str]]
 
 
 def _counts() -> list[Column]:
-    return [F.count("*").alias("n"), F.count("good").alias("known"), F.sum(F.coalesce("good", F.lit(0))).alias("fine")]
+    return [F.count("good").alias("known"), F.sum(F.coalesce("good", F.lit(0))).alias("fine")]
 
 
 def path_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
@@ -63,11 +64,11 @@ def path_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
         segment = F.get("parts", F.lit(level))
         children = pages.where(segment.isNotNull()).groupBy("host", "template", segment.alias("segment")).agg(*_counts())
         parents = children.groupBy("host", "template").agg(
-            *(F.sum(c).alias(f"all_{c}") for c in ("n", "known", "fine")))
+            *(F.sum(c).alias(f"all_{c}") for c in ("known", "fine")))
         share = (F.col("all_fine") + 1) / (F.col("all_known") + 2)
         apart = F.abs(F.col("fine") - F.col("known") * share) > DIFFERENT * F.sqrt(F.col("known") * share * (1 - share))
         branches = stored(children.join(parents, ["host", "template"])
-                          .where((F.col("n") >= LEAST_SHARE * F.col("all_n")) & (F.col("n") > 1) & apart)
+                          .where((F.col("known") >= LEAST_LABELLED) & apart)
                           .select("host", "template", "segment"), "branches")
         pages = (pages.withColumn("segment", segment)
                  .join(branches.withColumn("branch", F.lit(True)), ["host", "template", "segment"], "left")

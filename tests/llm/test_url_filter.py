@@ -39,3 +39,11 @@ def test_bad_branches_are_rejected(spark):
     out = judge_urls(spark.createDataFrame(rows, "url string, good int")).collect()
     assert {(r.url.split("/")[3], r.judged.template, r.judged.verdict) for r in out} >= {("ads", "/ads/*", "block")}
     assert all(r.judged.verdict == ("block" if "/ads/" in r.url else "allow") for r in out)
+
+
+def test_one_bad_section_of_many_is_rejected(spark):
+    rows = [(f"http://x.org/part{part}/{i}", int(part != 7) if i % 2 else None)
+            for part in range(50) for i in range(60)]
+    out = judge_urls(spark.createDataFrame(rows, "url string, good int")).collect()
+    assert {r.url.split("/")[3] for r in out if r.judged.verdict == "block"} == {"part7"}
+    assert all(r.judged.verdict == ("block" if "/part7/" in r.url else "allow") for r in out)
