@@ -5,6 +5,10 @@ are balanced bits that keep close vectors close. The bits of several rotations a
 into substrings; each indexes one table, and vectors that share a substring are compared
 by their original coordinates. The substrings get longer and the tables more as the
 number of vectors grows, so buckets stay small and the chance to find a link stays the same.
+
+Codes are made from vectors less their mean. Where all vectors share a direction, that
+widens the angle between close ones, and their bits agree less often. So the tables are
+planned for the angles that sampled vectors have with partners made at the threshold.
 """
 
 from __future__ import annotations
@@ -23,14 +27,36 @@ from prodlytics.sources.tables import table_path
 COSINE = 0.95
 RECALL = 0.97  # expected for links of just COSINE; closer ones are found more often
 SAMPLE_ROWS = 10_000  # vectors that the rotations are learned from
+SAMPLE_PAIRS = 2000  # of them, those that get a partner at the threshold
 CELL_ROWS = 1024
 
 
-def table_shape(n: int, cosine: float = COSINE) -> tuple[int, int]:
-    """Bits of a substring and number of tables for ``n`` vectors."""
+def bit_agreement(sample: np.ndarray, cosine: float = COSINE, seed: int = 6) -> np.ndarray:
+    """For sampled unit vectors, the chance that a bit is the same for a partner at ``cosine``."""
+    v = sample[:SAMPLE_PAIRS]
+    aside = np.random.default_rng(seed).normal(size=v.shape)
+    aside -= (aside * v).sum(1, keepdims=True) * v
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+    a, b = (x - sample.mean(0) for x in (v, cosine * v + math.sqrt(1 - cosine ** 2) * aside))
+    lengths = np.linalg.norm(a, axis=1) * np.linalg.norm(b, axis=1)
+    return 1 - np.arccos(np.clip((a * b).sum(1) / np.maximum(lengths, 1e-300), -1, 1)) / math.pi
+
+
+def table_shape(n: int, agree: np.ndarray, cosine: float = COSINE) -> tuple[int, int]:
+    """Bits of a substring and number of tables for ``n`` vectors with such a bit agreement.
+
+    Where bits agree so seldom that it would take more than twice the tables that the
+    plain angle asks for, substrings are shorter instead: buckets grow, recall stays.
+    """
     bits = min(60, math.ceil(math.log2(max(n, 2))) + 4)
-    agree = (1 - math.acos(cosine) / math.pi) ** bits
-    return bits, math.ceil(math.log(1 - RECALL) / math.log(1 - agree))
+    plain = (1 - math.acos(cosine) / math.pi) ** bits
+    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - plain))
+    if not len(agree):
+        return bits, tables
+    found = lambda bits, tables: 1 - ((1 - agree ** bits) ** tables).mean()
+    while found(bits, 2 * tables) < RECALL:
+        bits -= 1
+    return bits, next(t for t in range(1, 2 * tables + 1) if found(bits, t) >= RECALL)
 
 
 class Rotations:
@@ -43,7 +69,7 @@ class Rotations:
         centred = sample - self.mean
         axes = np.linalg.svd(centred.T @ centred)[0]
         made = []
-        for _ in range(math.ceil(n_bits / size)):
+        for _ in range(max(1, math.ceil(n_bits / size))):
             turn = np.linalg.qr(rng.normal(size=(size, size)))[0]
             reduced = centred @ axes
             for _ in range(rounds):
@@ -53,7 +79,9 @@ class Rotations:
         self.turn = np.concatenate(made, axis=1)[:, :n_bits]
 
     def keys(self, vectors: np.ndarray, bits: int) -> np.ndarray:
-        """One integer for each table."""
+        """One integer for each table; without bits, one table has all vectors in a bucket."""
+        if not bits:
+            return np.zeros((len(vectors), 1), np.int64)
         signs = (vectors - self.mean) @ self.turn > 0
         return signs.reshape(len(vectors), -1, bits) @ (1 << np.arange(bits, dtype=np.int64))
 
@@ -115,11 +143,11 @@ def link_similar_vectors(vectors: DataFrame, vec_id: str = "vec_id", embedding:
     nodes = stored(rows.where("embedding is not null").groupBy("embedding").agg(
         F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
     n, size = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
-    bits, tables = table_shape(n, cosine)
     size = size or 1
     sample = nodes.orderBy(F.xxhash64("node")).limit(SAMPLE_ROWS).select("embedding").toArrow()
-    shared = vectors.sparkSession.sparkContext.broadcast(Rotations(
-        _matrix(sample.column(0).combine_chunks(), size) if n else np.zeros((0, size)), bits * tables))
+    sample = _matrix(sample.column(0).combine_chunks(), size) if n else np.zeros((0, size))
+    bits, tables = table_shape(n, bit_agreement(sample, cosine) if n else np.zeros(0), cosine)
+    shared = vectors.sparkSession.sparkContext.broadcast(Rotations(sample, bits * tables))
 
     def code(batches):
         for batch in batches:

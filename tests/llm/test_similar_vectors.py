@@ -42,5 +42,25 @@ def test_finds_the_links_of_brute_force(spark, monkeypatch, cell_rows):
     assert sum(g == w for g, w in zip(got, want)) >= 0.97 * len(want)
 
 
+def test_finds_links_of_vectors_that_share_a_direction(spark):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    base = unit(0.6 * unit(rng.normal(size=(2000, 64))) + 0.8 * np.eye(64)[0])
+    aside = rng.normal(size=base.shape)
+    aside = unit(aside - (aside * base).sum(1, keepdims=True) * base)
+    rows = np.concatenate([base, 0.951 * base + (1 - 0.951 ** 2) ** 0.5 * aside])
+    want = (rows @ rows.T >= 0.95).sum() - len(rows)
+    df = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = sum(r.n_links for r in link_similar_vectors(df).collect())
+    assert want >= len(rows) and 0.97 * want <= got <= want
+
+
+def test_bits_that_never_agree_leave_one_bucket():
+    bits, tables = similar_vectors.table_shape(1000, np.zeros(5))
+    assert (bits, tables) == (0, 1)
+    vectors = np.eye(4)
+    assert (similar_vectors.Rotations(vectors, 0).keys(vectors, bits) == 0).all()
+
+
 def test_empty_table(spark):
     assert link_similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
