@@ -263,6 +263,10 @@ def period_reports(state_day: DataFrame, state_before: DataFrame, run_date: date
                          "app_version", "count")
 
 
+# Grains of each series of past totals.
+HISTORY_TABLES = {"new": GRAINS, "last_seen": GRAINS, "total_seed": ("day",)}
+
+
 def history_counts(state: DataFrame) -> DataFrame:
     """New-device, last-seen and first-active totals for every past period of one state.
 
@@ -273,9 +277,8 @@ def history_counts(state: DataFrame) -> DataFrame:
     base = (state.where(F.col("app_version").isNotNull())
             .groupBy("dev_type", "app_version", "first_active", "last_active")
             .agg(F.count(F.lit(1)).alias("n")))
-    specs = [("new", g, "first_active") for g in GRAINS]
-    specs += [("last_seen", g, "last_active") for g in GRAINS]
-    specs += [("total_seed", "day", "first_active")]
+    specs = [(m, g, "last_active" if m == "last_seen" else "first_active")
+             for m, grains in HISTORY_TABLES.items() for g in grains]
     fan = F.explode(F.array(*[
         F.struct(F.lit(m).alias("metric"), F.lit(g).alias("grain"),
                  period_start(F.col(c), g).alias("stat_date"))

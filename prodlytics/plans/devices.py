@@ -18,8 +18,8 @@ from prodlytics.plans import latest_day
 from prodlytics.session import checkpoint_root, work_path
 from prodlytics.sources.tables import load_table, scan_days
 from prodlytics.sources.warehouse import (
-    overwrite_partition, overwrite_partitions, read_partition, read_table, rebalanced,
-    register_table,
+    kept, overwrite_partition, overwrite_partitions, read_partition, read_table, rebalanced,
+    register_table, replace_named_partitions,
 )
 
 STATE_SCHEMA = T.StructType([
@@ -152,7 +152,7 @@ def device_period_reports(spark: SparkSession, base_dir: str, run_date: date | N
         prev = d - timedelta(days=1)
         states = dev.device_states_latest(_launches(spark, base_dir, d), [d, prev])
         state_d, state_prev = states[d], states[prev]
-    out = dev.period_reports(state_d, state_prev, d).persist()
+    out = kept(dev.period_reports(state_d, state_prev, d), "device_reports")
     publish_reports(out, serving_root or work_path(spark, "serving_device_reports"))
     return out
 
@@ -170,11 +170,15 @@ def publish_reports(reports: DataFrame, serving_root: str) -> None:
 def replace_product_rows(reports: DataFrame, serving_root: str,
                          dev_types: list[str] | None = None) -> None:
     """Replace the rows of the given device types (default: those in ``reports``) in the
-    serving tables of each (metric, grain), leaving other device types' rows."""
-    rows = reports if dev_types is None else reports.where(F.col("dev_type").isin(dev_types))
-    (rebalanced(rows, "metric", "grain", "dev_type").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("metric", "grain", "dev_type").parquet(serving_root))
+    serving tables of each (metric, grain), leaving other device types' rows.
+
+    A table for which ``reports`` has no rows of a given type loses that type's old rows.
+    """
+    if dev_types is None:
+        dev_types = [r[0] for r in reports.select("dev_type").distinct().collect()]
+    keys = [(m, g, t) for m, grains in dev.HISTORY_TABLES.items() for g in grains for t in dev_types]
+    replace_named_partitions(reports.where(F.col("dev_type").isin(dev_types)), serving_root,
+                             ["metric", "grain", "dev_type"], keys)
 
 
 def device_history_backfill(spark: SparkSession, base_dir: str, run_date: date | None = None,
@@ -183,7 +187,7 @@ def device_history_backfill(spark: SparkSession, base_dir: str, run_date: date |
     """New, last-seen and first-active totals for every past day, week and month."""
     d = _run_date(spark, base_dir, run_date)
     state = read_state(spark, state_path, d) if state_path else _state_for(spark, base_dir, d)
-    counts = dev.history_counts(state).persist()
+    counts = kept(dev.history_counts(state), "device_history")
     replace_product_rows(counts, serving_root or work_path(spark, "serving_device_history"),
                          dev_types)
     return counts
@@ -195,7 +199,7 @@ def installed_base_daily(spark: SparkSession, base_dir: str, run_date: date | No
     """Every device ever seen up to D, by type and version, stamped D."""
     d = _run_date(spark, base_dir, run_date)
     state = read_state(spark, state_path, d) if state_path else _state_for(spark, base_dir, d)
-    totals = dev.installed_base(state, d).persist()
+    totals = kept(dev.installed_base(state, d), "installed_base")
     totals.write.mode("append").parquet(serving_path or work_path(spark, "serving_device_totals"))
     return totals
 
@@ -213,18 +217,18 @@ def installed_base_cumulative(spark: SparkSession, base_dir: str,
 def client_registry_reports(spark: SparkSession, base_dir: str, run_date: date | None = None,
                             registry_path: str | None = None,
                             table_name: str | None = None) -> DataFrame:
-    """Store the cross-product registry as partition D of an external ORC table, then report.
+    """Store the cross-product registry as partition D of an ORC table, then report.
 
-    The reports read only partition D of the stored registry.
+    The reports read only partition D of the stored registry. With ``table_name`` the
+    table is also registered in the catalog.
     """
     d = _run_date(spark, base_dir, run_date)
     path = registry_path or work_path(spark, "client_registry")
     log = load_table(spark, base_dir, "client_log")
     overwrite_partition(dev.client_registry(log, d), path, "day", d, fmt="orc")
-    name = table_name or f"client_registry_{uuid.uuid4().hex[:8]}"
-    register_table(spark, name, path, "orc")
-    registry = spark.table(name).where(F.col("day") == F.lit(d))
-    return dev.registry_reports(registry, d)
+    if table_name:
+        register_table(spark, table_name, path, "orc")
+    return dev.registry_reports(read_partition(spark, path, "day", d, fmt="orc"), d)
 
 
 def weekly_version_share(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -349,7 +353,7 @@ def run_daily_devices(spark: SparkSession, base_dir: str, run_date: date, state_
     advance_state_partition(spark, base_dir, run_date, state_path)
     state_d = read_state(spark, state_path, run_date)
     state_prev = read_state(spark, state_path, run_date - timedelta(days=1))
-    out = dev.period_reports(state_d, state_prev, run_date, grains).persist()
+    out = kept(dev.period_reports(state_d, state_prev, run_date, grains), "device_reports")
     publish_reports(out, serving_root)
     return out
 

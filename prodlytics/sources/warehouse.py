@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from prodlytics.session import work_path
+
 
 def partition_path(path: str, column: str, value) -> str:
     return f"{path.rstrip('/')}/{column}={value}"
@@ -96,6 +98,13 @@ def replace_named_partitions(df: DataFrame, path: str, columns: list[str],
         df.unpersist()
 
 
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored once in the shared work folder, for results that are used more than once."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
                     partition_by: str | None = None) -> None:
     """Replace a whole table with ``df``."""

@@ -98,5 +98,5 @@ def start_upsert(updates: DataFrame, sink_path: str, checkpoint_path: str, keys:
 
 
 def current_rows(spark: SparkSession, sink_path: str, schema: T.StructType) -> DataFrame:
-    """The stored row of every key."""
-    return read_table(spark, sink_path, schema)
+    """The stored row of every key, with the columns of ``schema``."""
+    return read_table(spark, sink_path, schema).select(*schema.names)

@@ -102,3 +102,25 @@ def test_bulk_documents_alternate_action_and_document_lines(spark, scratch):
         assert meta["_index"] == "orders"
         pairs[meta["_id"]] = json.loads(doc)
     assert pairs == {"1": {"id": 1, "s": "a"}, "2": {"id": 2, "s": 'quote " and \\n newline', "x": 3.5}}
+
+
+class DuckSource:
+    """Stands for a session whose JDBC reads a DuckDB connection answers."""
+
+    def __init__(self, spark, con):
+        self.spark, self.con, self.read = spark, con, self
+
+    def jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, properties=None):
+        self.ranges = (column, lowerBound, upperBound, numPartitions)
+        return self.spark.createDataFrame(self.con.execute(f"SELECT * FROM {table}").df())
+
+
+def test_query_run_by_the_source_database(spark):
+    from prodlytics.plans.marts import product_dimension
+    from tests.oracle import data_dir, duck, spark_rows
+    base = data_dir("sf0.001")
+    source = DuckSource(spark, duck(base))
+    got = product_dimension(source, base, 3, source_url="jdbc:any")
+    assert spark_rows(got) == spark_rows(product_dimension(spark, base))
+    ids = [r.product_id for r in got.collect()]
+    assert source.ranges == ("product_id", min(ids), max(ids) + 1, 3)

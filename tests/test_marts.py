@@ -101,12 +101,26 @@ def test_any_order_time_gives_a_segment(spark):
     assert purchase_segments(lines, date(2024, 4, 1)).count() == len(times)
 
 
-def test_order_fact_with_one_row_per_line(spark):
+def test_order_fact_keeps_the_totals(spark):
     from prodlytics.plans import marts as jobs
     from tests.oracle import data_dir
     base = data_dir("odd")
     total = F.sum("amount")
-    facts = jobs.order_fact_mart(spark, base, one_per_line=True)
+    facts = jobs.order_fact_mart(spark, base)
     sold = spark.read.parquet(f"{base}/order_lines.parquet").dropDuplicates(["id"])
     assert facts.agg(F.count("*"), F.count_distinct("id"), total).first() == sold.agg(
         F.count("*"), F.count_distinct("id"), total).first()
+
+
+def test_payment_records_count_once(spark):
+    """Two records of one trade, and a country listed twice, do not raise the sums."""
+    from tests.rows import table
+    sold = table(spark, "order_lines", [dict(id=i, uid=1, product_id=7, trade_no="T1", amount=10) for i in (1, 2, 2)])
+    paid = table(spark, "billing", [dict(order_id=i, product_id=7, order_num="T1", country="de", commission=c, tax=1)
+                                    for i, c in ((1, 2), (2, 3))])
+    codes = table(spark, "code_lookup", [dict(kind="country", code=i, short_name="DE") for i in (1, 2)])
+    nothing = lambda name: table(spark, name, [])
+    facts = mt.order_facts(sold, nothing("products"), paid, codes, nothing("order_channels"), nothing("customer_shards"),
+                           mt.purchase_segments(sold, A))
+    got = sorted((r.id, r.amount, r.commission, r.tax) for r in facts.collect())
+    assert got == [(1, 10, 5, 2), (2, 10, None, None)]

@@ -41,6 +41,8 @@ def test_history_backfill_replaces_only_chosen_device_types(spark, scratch):
     devices.replace_product_rows(update, scratch, dev_types=["a_win"])
     got = {r.dev_type: r["count"] for r in spark.read.parquet(scratch).collect()}
     assert got == {"a_win": 1, "b_mac": 7}
+    devices.replace_product_rows(update.limit(0), scratch, dev_types=["a_win"])
+    assert [r.dev_type for r in spark.read.parquet(scratch).collect()] == ["b_mac"]
 
 
 def test_external_orc_table_partition_replace(spark, scratch):
