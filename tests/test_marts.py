@@ -114,9 +114,11 @@ def test_order_fact_keeps_the_totals(spark):
 
 def test_payment_records_count_once(spark):
     """Two records of one trade, and a country listed twice, do not raise the sums."""
+    from decimal import Decimal
+
     from tests.rows import table
-    sold = table(spark, "order_lines", [dict(id=i, uid=1, product_id=7, trade_no="T1", amount=10) for i in (1, 2, 2)])
-    paid = table(spark, "billing", [dict(order_id=i, product_id=7, order_num="T1", country="de", commission=c, tax=1)
+    sold = table(spark, "order_lines", [dict(id=i, uid=1, product_id=7, trade_no="T1", amount=Decimal(10)) for i in (1, 2, 2)])
+    paid = table(spark, "billing", [dict(order_id=i, product_id=7, order_num="T1", country="de", commission=Decimal(c), tax=Decimal(1))
                                     for i, c in ((1, 2), (2, 3))])
     codes = table(spark, "code_lookup", [dict(kind="country", code=i, short_name="DE") for i in (1, 2)])
     nothing = lambda name: table(spark, name, [])
