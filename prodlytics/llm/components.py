@@ -48,6 +48,23 @@ def connected_components(links: DataFrame) -> DataFrame:
         state = now
 
 
+def merged_components(joined: DataFrame, links: DataFrame) -> DataFrame:
+    """``joined``, the result of :func:`connected_components`, after adding ``links``.
+
+    Only whole components are searched again, and nothing is where no link was added.
+    """
+    links = stored(links.select("a", "b"), "added")
+    if links.isEmpty():
+        return joined
+    of = lambda c: joined.select(F.col("node").alias(c), F.col("component").alias(f"{c}_component"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("a_component", "a").alias("a"), F.coalesce("b_component", "b").alias("b"))
+    wider = stored(connected_components(between), "wider")
+    moved = joined.join(wider.select(F.col("node").alias("component"), F.col("component").alias("wide")), "component", "left")
+    return moved.select("node", F.coalesce("wide", "component").alias("component")).union(
+        wider.join(joined, "node", "left_anti").select("node", "component"))
+
+
 def shared_cells(keys: DataFrame, cell_rows: int = CELL_ROWS, every: bool = False) -> DataFrame:
     """Members of every bucket that holds more than one node, dealt out in cells.
 

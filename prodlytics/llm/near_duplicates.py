@@ -24,14 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlytics.llm import arrow_text as at
-from prodlytics.llm.components import (by_cell, connected_components, fixed_rows, shared_cells,
-                                       stored)
+from prodlytics.llm.components import (by_cell, connected_components, fixed_rows, merged_components,
+                                       shared_cells, stored)
 from prodlytics.sources.tables import table_path
 
 SHINGLE = 5
 BUCKETS = 256
 MANTISSA = 10
-BROADCAST_NODES = 1_000_000  # ids of documents to confirm that are sent to every task
 PERCENT = 85  # linked: 100 * shared shingles >= PERCENT * all shingles of both
 MISSED = 1e-4  # chance that two sets of just that similarity share no band
 
@@ -204,9 +203,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     sketches = nodes.select("node", "n", F.substring("sketch", BUCKETS + 1, BUCKETS).alias("sketch"))
     pairs = stored(by_cell(cells.join(sketches, "node"), partial(_forest, percent=percent), "a long, b long").distinct(), "pairs")
     ends = stored(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), "ends")
-    few = ends.count() <= BROADCAST_NODES
-    bodies = stored(docs.withColumnRenamed("doc", "node").join(
-        F.broadcast(ends) if few else ends, "node", "left_semi"), "bodies")
+    bodies = stored(docs.withColumnRenamed("doc", "node").join(ends, "node", "left_semi"), "bodies")
     links = stored(_confirmed(pairs, bodies, percent), "confirmed")
 
     joined = connected_components(links)
@@ -216,7 +213,7 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
              .where("x != y").select("bucket", "cell"))
     more = by_cell(known.join(mixed, ["bucket", "cell"]).join(sketches, "node").join(bodies, "node"),
                    partial(_across, percent=percent), "a long, b long")
-    joined = connected_components(links.union(more))
+    joined = merged_components(joined, more)
 
     group = nodes.select("k1", "k2", "n", "node").join(joined, "node", "left").select(
         "k1", "k2", "n", F.coalesce("component", "node").alias("component"))

@@ -68,3 +68,13 @@ def test_components_of_a_long_path(spark):
     links = spark.range(300).selectExpr("id as a", "id + 1 as b")
     out = components.connected_components(links)
     assert out.count() == 301 and out.where("component != 0").count() == 0
+
+
+def test_added_links_merge_components(spark):
+    rng = random.Random(6)
+    links = [(rng.randrange(80), rng.randrange(80)) for _ in range(50)]
+    of = lambda rows: spark.createDataFrame(rows, "a long, b long")
+    rows = lambda df: sorted((r.node, r.component) for r in df.collect())
+    first = components.connected_components(of(links[:30]))
+    assert rows(components.merged_components(first, of(links[30:]))) == rows(components.connected_components(of(links)))
+    assert rows(components.merged_components(first, of([]))) == rows(first)
