@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prodlytics.functions.periods import (
     PERIOD_KINDS, period_bounds_columns, period_label, period_start,
 )
+from prodlytics.operators import volumes
 from prodlytics.operators.quality import client_log_quality, duration_quantiles
 from prodlytics.sources.tables import load_table, scan_days
 
@@ -89,3 +92,11 @@ def period_labels(spark: SparkSession, base_dir: str) -> DataFrame:
              .otherwise(period_label(F.col("stat_date"), "month")))
     return out.select("day", "grain", F.col("week_shift").cast("int").alias("week_shift"),
                       "stat_date", label.alias("show_date"))
+
+
+def source_volume_alerts(spark: SparkSession, base_dir: str, start: date = date(2024, 1, 1),
+                         end: date = date(2024, 3, 31)) -> DataFrame:
+    """Rows that each source delivered per day, with unusual days flagged."""
+    counts = volumes.daily_rows(*(load_table(spark, base_dir, t)
+                                  for t in ("client_log", "web_log", "web_orders", "member_snapshots")))
+    return volumes.unusual_volumes(counts, start, end)

@@ -8,7 +8,8 @@ from prodlytics.plans import result_sql, result_sql_names
 from tests.oracle import assert_same, data_dir
 
 MODULES = ["plans.devices", "plans.labels", "plans.funnel", "plans.renewal", "plans.marts",
-           "plans.imports", "plans.quality", "plans.usage", "plans.history", "streaming.jobs"]
+           "plans.imports", "plans.quality", "plans.usage", "plans.history", "plans.membership", "plans.product_use",
+           "streaming.jobs"]
 
 
 def job(name):
