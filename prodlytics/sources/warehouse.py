@@ -151,6 +151,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of what lies directly under ``path``; nothing if it does not exist."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [status.getPath().getName() for status in fs.listStatus(hpath)]
+
+
 def delete_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller wrote itself."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
