@@ -47,6 +47,8 @@ class WindowIndex:
     """Distinct windows of a block of items, found by their rarest word."""
 
     def __init__(self, ids: list[str | None], texts: list[str | None], size: int = WINDOW):
+        number: dict[str | None, int] = {}
+        item = np.array([number.setdefault(i, len(number)) for i in ids], np.int64)  # repeated ids are one item
         words, before = _words(*at.text_buffer(pa.array(texts, pa.large_string())))
         n = np.diff(before)
         length = np.minimum(n, size)
@@ -60,11 +62,11 @@ class WindowIndex:
         rows = np.column_stack([window, length.astype(np.uint64)])
         rows, which = np.unique(rows, axis=0, return_inverse=True)
         self.window, self.length = rows[:, :-1], rows[:, -1].astype(np.int64)
-        owner = np.unique(np.column_stack([which.ravel(), np.repeat(np.arange(len(n)), count)]),
+        owner = np.unique(np.column_stack([which.ravel(), np.repeat(item, count)]),
                           axis=0)
         self.owners = owner[:, 1]
         self.owner_from = np.searchsorted(owner[:, 0], np.arange(len(rows) + 1))
-        self.ids = np.array(ids, object)
+        self.ids = np.array(list(number), object)
         self.vocabulary = np.unique(words)
 
     def order_by_rarity(self, occurrences: np.ndarray) -> None:

@@ -101,19 +101,33 @@ class SuffixAutomaton:
 def chains(runs: list[tuple[int, int, int]], gap: int = MAX_GAP) -> list[tuple[int, int, int]]:
     """Join runs ``(first word, place in the notice, words)`` of one notice, in its order.
 
-    Returns ``(first word, word after the last, notice words covered)`` of each chain.
+    Returns ``(first word, word after the last, notice words covered)`` of each chain. A run
+    goes on from the one before it, at most ``gap`` words back, that gives the chain the
+    most covered words; so a phrase that also stands elsewhere in the notice breaks no chain.
+    No run is in two chains; those that cover most are taken first.
     """
-    out: list[tuple[int, int, int]] = []
-    reach = 0
-    for first, place, size in runs:
-        if out and first - out[-1][1] <= gap and place + size > reach:
-            start, end, cover = out[-1]
-            new = place + size - max(place, reach)
-            out[-1] = (start, max(end, first + size), cover + new)
-        else:
-            out.append((first, first + size, size))
-        reach = place + size
-    return out
+    covered, before = [], []
+    near = 0
+    for i, (first, place, size) in enumerate(runs):
+        while runs[near][0] + runs[near][2] + gap < first:
+            near += 1
+        best, link = size, -1
+        for j in range(near, i):
+            new = min(size, place + size - runs[j][1] - runs[j][2])
+            if new > 0 and covered[j] + new > best:
+                best, link = covered[j] + new, j
+        covered.append(best)
+        before.append(link)
+    out, used = [], [False] * len(runs)
+    for i in sorted(range(len(runs)), key=lambda k: (-covered[k], k)):
+        path = [i]
+        while before[path[-1]] >= 0:
+            path.append(before[path[-1]])
+        if not any(used[k] for k in path):
+            for k in path:
+                used[k] = True
+            out.append((runs[path[-1]][0], max(runs[k][0] + runs[k][2] for k in path), covered[i]))
+    return sorted(out)
 
 
 class LicenseScanner:

@@ -1,14 +1,13 @@
 """Delete later copies of line runs that repeat anywhere in the corpus.
 
-Every text is a sequence of line ids, and the suffixes of all sequences form one
-suffix array. Its ranks come from prefix doubling: the rank of the 2n lines from a
-position is made from the ranks of the n lines there and of the n lines after them. A
-rank is a fingerprint of its lines rather than a dense number, because deletion asks
-which suffixes share a prefix and never which line sorts first; a doubling step so
-needs no exchange, however many documents there are.
+Every text is a sequence of line ids. Fingerprints of runs of lines come from doubling: the
+one of the 2n lines from a position is made from those of the n lines there and of the n
+lines after them. Deletion asks which runs are equal and never which one sorts first, so
+no suffix array is sorted, and a doubling step needs no exchange, however many documents
+there are.
 
 Two kinds of runs are compared: the shortest one of at least ``min_words`` words that
-starts at each line, and the shortest one that ends with it. An equal pair of ranks that
+starts at each line, and the shortest one that ends with it. An equal pair of fingerprints that
 together span its lines finds the copies of a run, and the first in document order stays.
 A line of a longer repeated run has ``min_words`` words from there to the run's end, or
 else the shortest run that ends where the long one does holds it. So the union of both

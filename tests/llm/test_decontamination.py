@@ -33,11 +33,11 @@ def brute_force(docs, items):
 
 LONG = " ".join(f"w{i}" for i in range(30))
 ITEMS = [(1, LONG), (2, "Short item é1"), (10, LONG + " tail"), (None, "no id here"), (3, ""),
-         (4, None), (5, "a a a a a a a a a a a a a a")]
+         (4, None), (5, "a a a a a a a a a a a a a a"), (2, LONG + " other text")]
 DOCS = [(0, LONG.upper() + " x"), (1, None), (2, ""), (3, "--- !!"), (4, "SHORT, item É1 short item é1"),
         (5, "a " * 40), (6, " ".join(f"w{i}" for i in range(5, 17))), (7, "no id here"),
         (8, "b " * 3000 + LONG), (8, "b " * 3000 + LONG), (None, "z " + " ".join(LONG.split()[4:17])),
-        (9, "w" * 70000 + " short item é1")]
+        (11, LONG + " short item é1"), (9, "w" * 70000 + " short item é1")]
 
 
 @pytest.mark.parametrize("block_chars", [10**6, 60])

@@ -52,3 +52,18 @@ def test_phrases_and_notices(spark):
     assert [s.label for s in rows[7].spans] == ["bsd"] and rows[7].spans[0].cover > 0.8
     assert not rows[8].spans and [s.label for s in rows[9].spans] == ["all-rights-reserved"]
     assert scan_licenses(df.limit(0)).count() == 0
+
+
+def test_whole_licences_without_a_paragraph(spark):
+    whole = [(label, t.split("\n\n")) for label, t in NOTICES if "\n\n" in t]
+    rows = []
+    for label, parts in whole:
+        sizes = [len(WORD.findall(p.lower())) for p in parts]
+        for gone in range(len(parts)):
+            if sizes[gone] < 0.35 * sum(sizes):  # enough of the licence is left
+                text = "\n\n".join(p for i, p in enumerate(parts) if i != gone)
+                rows.append((len(rows), f"Some file.\n{text}\nint main()", label))
+    out = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, label string"))
+    assert len(rows) >= 8
+    for r in out.collect():
+        assert {s.label for s in r.licenses.spans} == {r.label}
