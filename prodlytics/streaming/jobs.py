@@ -87,14 +87,14 @@ def event_time_updates(log: DataFrame, late_days: int = EVENT_LATE_DAYS) -> Data
     return kept.groupBy(ev.alias("event_day"), "logitem").agg(F.count(F.lit(1)).alias("events"))
 
 
-# Source table, update builder, keys, and the key that dates a row, of each streaming job.
+# Source table, update builder and keys of each streaming job.
 STREAMS = {
-    "active_devices": ("client_log", active_device_updates, ["day", "dev_type", "devid"], "day"),
-    "device_state": ("client_log", device_state_updates, ["dev_type", "devid"], None),
-    "funnel_views": ("web_log", funnel_view_updates, ["day", "site_type", "devid"], "day"),
-    "order_outcomes": ("web_orders", order_outcome_updates, ["day", "status", "order_no"], "day"),
-    "sub_order_upsert": ("sub_orders", sub_order_updates, ["id"], None),
-    "event_time_counts": ("client_log", event_time_updates, ["event_day", "logitem"], "event_day"),
+    "active_devices": ("client_log", active_device_updates, ["day", "dev_type", "devid"]),
+    "device_state": ("client_log", device_state_updates, ["dev_type", "devid"]),
+    "funnel_views": ("web_log", funnel_view_updates, ["day", "site_type", "devid"]),
+    "order_outcomes": ("web_orders", order_outcome_updates, ["day", "status", "order_no"]),
+    "sub_order_upsert": ("sub_orders", sub_order_updates, ["id"]),
+    "event_time_counts": ("client_log", event_time_updates, ["event_day", "logitem"]),
 }
 
 
@@ -107,9 +107,9 @@ def start_stream(spark: SparkSession, base_dir: str, name: str, work_dir: str,
     the same layout the catch-up jobs use, so a job can be switched between scheduled
     catch-up runs and continuous running.
     """
-    table, build, keys, day = STREAMS[name]
+    table, build, keys = STREAMS[name]
     updates = build(stream_table(spark, base_dir, table, max_files_per_trigger))
-    return start_upsert(updates, f"{work_dir}/state", f"{work_dir}/checkpoint", keys, day,
+    return start_upsert(updates, f"{work_dir}/state", f"{work_dir}/checkpoint", keys,
                         available_now, processing_time, name=f"prodlytics_{name}")
 
 
@@ -118,7 +118,7 @@ def _caught_up(spark: SparkSession, base_dir: str, name: str, work_dir: str | No
     """Process every row that has arrived for job ``name``; returns its current table."""
     root = work_dir or work_path(spark, f"stream_{name}")
     start_stream(spark, base_dir, name, root, None, max_files_per_trigger, True).awaitTermination()
-    return current_rows(spark, f"{root}/state", T.StructType.fromDDL(schema))
+    return current_rows(spark, f"{root}/state", T.StructType.fromDDL(schema), STREAMS[name][2])
 
 
 def streaming_active_devices(spark: SparkSession, base_dir: str, work_dir: str | None = None,

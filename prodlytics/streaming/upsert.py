@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from prodlytics.sources.tables import SCHEMAS, table_path
-from prodlytics.sources.warehouse import delete_path, path_exists, read_table, rebalanced
+from prodlytics.sources.warehouse import child_folders, delete_path, path_exists
 
-PART_COLUMN = "stored_part"
-BUCKETS = 16  # folders of a table whose keys have no day
+MERGE_SHARE = 0.5  # changes, against the whole table, from which they are merged into it
+LEAST_CHANGES = 100_000  # rows of changes that are never worth merging
+MOST_CHANGES = 100  # batches of changes that a reader has to look through
 
 
 def stream_table(spark: SparkSession, base_dir: str, name: str,
@@ -39,54 +42,78 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
-def _part(keys: list[str], day: str | None) -> Column:
-    """Folder of a key: the Monday of its day, or one of a fixed number of buckets."""
-    if day:
-        return F.coalesce(F.trunc(day, "week").cast("string"), F.lit("none"))
-    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("string")
+def _version(name: str) -> tuple[int, bool]:
+    """Running number of a folder, and whether it holds the whole table as of that number."""
+    kind, number = name.split("=")
+    return int(number.split(".")[0]), kind == "table"
 
 
-def _merge_batch(sink_path: str, staging_path: str, keys: list[str], day: str | None):
-    """Writer of one batch: its rows replace the stored rows with the same keys.
+def _versions(spark: SparkSession, sink_path: str, before: int | None = None) -> list[str]:
+    """Folders that make up the current table, the newest last: a whole table and the changes since."""
+    found = sorted((f for f in child_folders(spark, sink_path) if f.startswith(("table=", "changes="))), key=_version)
+    found = [f for f in found if (before is None or _version(f)[0] < before)
+             and path_exists(spark, f"{sink_path}/{f}/_SUCCESS")]
+    whole = [i for i, f in enumerate(found) if _version(f)[1]]
+    return found[whole[-1]:] if whole else found
 
-    Only the folders that the batch touches are written again. They are complete in the
-    staging folder before the table changes, so a batch that is repeated after a failure
-    takes them from there and loses nothing.
+
+def _newest(spark: SparkSession, sink_path: str, folders: list[str], schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The row of each key in the last folder that holds it."""
+    parts = [spark.read.schema(schema).parquet(f"{sink_path}/{f}").withColumn("version", F.lit(i))
+             for i, f in enumerate(folders)]
+    if len(parts) == 1:
+        return parts[0].select(*schema.names)
+    values = F.struct(*[c for c in schema.names if c not in keys])
+    newest = reduce(DataFrame.union, parts).groupBy(*keys).agg(F.max_by(values, "version").alias("row"))
+    return newest.select(*(c if c in keys else F.col("row")[c].alias(c) for c in schema.names))
+
+
+def _query_id(checkpoint_path: str):
+    """What tells the batches of one checkpoint from those of another with the same numbers."""
+    return lambda spark: json.loads(spark.read.text(f"{checkpoint_path}/metadata").first()[0])["id"]
+
+
+def _merge_batch(sink_path: str, keys: list[str], query_id: Callable[[SparkSession], str]):
+    """Writer of one batch: its rows are stored beside the table as changes.
+
+    A batch so writes no more rows than it has. Once the changes since the last whole table
+    are more than ``LEAST_CHANGES`` rows and a ``MERGE_SHARE`` of it, a new whole table
+    is written. Every batch has folders of its own, so a repeated batch writes the same again.
+    Folders that a whole table replaces are deleted if this run wrote them; those of earlier runs stay.
     """
+    made = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        staged = f"{staging_path}/batch-{batch_id}"
-        schema = T.StructType([*batch.schema.fields, T.StructField(PART_COLUMN, T.StringType())])
-        if not path_exists(spark, f"{staged}/_SUCCESS"):
-            rows = batch.withColumn(PART_COLUMN, _part(keys, day)).persist()
-            try:
-                merged = rows
-                if path_exists(spark, sink_path):
-                    parts = [r[0] for r in rows.select(PART_COLUMN).distinct().collect()]
-                    old = spark.read.schema(schema).parquet(sink_path).where(F.col(PART_COLUMN).isin(parts))
-                    new = rows.select(*[F.col(k).alias(f"new_{k}") for k in keys])
-                    same = reduce(Column.__and__, [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys])
-                    merged = old.join(new, same, "left_anti").unionByName(rows)
-                merged.write.mode("overwrite").parquet(staged)
-            finally:
-                rows.unpersist()
-        (rebalanced(spark.read.schema(schema).parquet(staged), PART_COLUMN).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(PART_COLUMN).parquet(sink_path))
-        delete_path(spark, staged)
+        spark, schema = batch.sparkSession, batch.schema
+        name = f"{query_id(spark)}.{batch_id}".replace(" ", "-")
+        stored = [f for f in child_folders(spark, sink_path) if f.startswith(("table=", "changes="))]
+        again = [_version(f)[0] for f in stored if f.endswith("." + name)]
+        number = again[0] if again else max((_version(f)[0] for f in stored), default=-1) + 1
+        batch.write.mode("overwrite").parquet(f"{sink_path}/changes={number}.{name}")
+        folders = _versions(spark, sink_path, number + 1)
+        sizes = [spark.read.schema(schema).parquet(f"{sink_path}/{f}").count() for f in folders]
+        whole = sizes[0] if _version(folders[0])[1] else 0
+        made.append((number, f"{sink_path}/changes={number}.{name}"))
+        if len(folders) >= MOST_CHANGES or sum(sizes) - whole > max(LEAST_CHANGES, MERGE_SHARE * whole):
+            _newest(spark, sink_path, folders, schema, keys).write.mode("overwrite") \
+                .parquet(f"{sink_path}/table={number}")
+            for old in [m for m in made if m[0] < number]:
+                delete_path(spark, old[1])
+                made.remove(old)
+            made.append((number, f"{sink_path}/table={number}"))
     return write
 
 
 def start_upsert(updates: DataFrame, sink_path: str, checkpoint_path: str, keys: list[str],
-                 day: str | None = None, available_now: bool = True,
+                 available_now: bool = True,
                  processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
-    """Start merging a keyed aggregation's changed rows into the table at ``sink_path``.
+    """Start storing a keyed aggregation's changed rows in the table at ``sink_path``.
 
-    ``day`` names the key that dates a row, if rows have one; past weeks are then
-    not written again. With ``available_now`` the query processes what has arrived and
+    With ``available_now`` the query processes what has arrived and
     stops; otherwise it runs with ``processing_time`` triggers until stopped.
     """
-    merge = _merge_batch(sink_path, f"{checkpoint_path}-merges", keys, day)
-    w = (updates.writeStream.outputMode("update").foreachBatch(merge)
+    w = (updates.writeStream.outputMode("update")
+         .foreachBatch(_merge_batch(sink_path, keys, _query_id(checkpoint_path)))
          .option("checkpointLocation", checkpoint_path))
     if name:
         w = w.queryName(name)
@@ -97,6 +124,7 @@ def start_upsert(updates: DataFrame, sink_path: str, checkpoint_path: str, keys:
     return w.start()
 
 
-def current_rows(spark: SparkSession, sink_path: str, schema: T.StructType) -> DataFrame:
-    """The stored row of every key, with the columns of ``schema``."""
-    return read_table(spark, sink_path, schema).select(*schema.names)
+def current_rows(spark: SparkSession, sink_path: str, schema: T.StructType, keys: list[str]) -> DataFrame:
+    """The newest row of every key, with the columns of ``schema``."""
+    folders = _versions(spark, sink_path)
+    return _newest(spark, sink_path, folders, schema, keys) if folders else spark.createDataFrame([], schema)

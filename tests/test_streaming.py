@@ -1,11 +1,13 @@
 """Streaming jobs give the batch answer whatever the batch sizes, order and restarts."""
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from prodlytics.plans import result_sql
 from prodlytics.sources.tables import load_table
-from prodlytics.streaming import jobs
-from prodlytics.streaming.upsert import start_upsert, stream_table
+from prodlytics.streaming import jobs, upsert
+from prodlytics.streaming.upsert import current_rows, start_upsert, stream_table
 from tests.oracle import assert_same, data_dir, spark_rows
 
 CASES = [
@@ -54,7 +56,28 @@ def test_a_feed_read_again_replaces_its_rows(spark, scratch):
             jobs.sub_order_updates(stream_table(spark, f"{scratch}/feed", "sub_orders")),
             f"{scratch}/state", f"{scratch}/checkpoint-{run}", ["id"])
         query.awaitTermination()
-        assert spark.read.parquet(f"{scratch}/state").count() == rows.select("id").distinct().count()
+        stored = current_rows(spark, f"{scratch}/state", T.StructType.fromDDL("id long"), ["id"])
+        assert stored.count() == rows.select("id").distinct().count()
+
+
+def test_a_batch_writes_only_its_own_rows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "LEAST_CHANGES", 1000)
+    write = upsert._merge_batch(scratch, ["k"], lambda spark: "feed")
+    schema = T.StructType.fromDDL("k long, v long")
+    rows = lambda first, last, v: spark.range(first, last).select(F.col("id").alias("k"), F.lit(v).cast("long").alias("v"))
+    stored = lambda: {r.k: r.v for r in current_rows(spark, scratch, schema, ["k"]).collect()}
+    write(rows(0, 5000, 0), 0)
+    for batch in (1, 1, 2):  # one of them twice, as after a stop
+        write(rows(100 * batch, 100 * batch + 100, batch), batch)
+    written = {f.split(".")[0]: spark.read.parquet(f"{scratch}/{f}").count() for f in upsert.child_folders(spark, scratch)}
+    assert written == {"changes=0": 5000, "table=0": 5000, "changes=1": 100, "changes=2": 100}
+    want = {k: k // 100 if 100 <= k < 300 else 0 for k in range(5000)}
+    assert stored() == want
+    write(rows(0, 4000, 3), 3)
+    assert spark.read.parquet(f"{scratch}/table=3").count() == 5000
+    assert stored() == want | {k: 3 for k in range(4000)}
+    upsert._merge_batch(scratch, ["k"], lambda spark: "feed read again")(rows(0, 10, 4), 0)
+    assert stored() == want | {k: 4 if k < 10 else 3 for k in range(4000)}
 
 
 def test_continuous_run_then_catch_up_share_state(spark, scratch):
