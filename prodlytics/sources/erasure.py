@@ -40,7 +40,8 @@ def _stage(spark: SparkSession, tables: dict[str, str], accounts: DataFrame, bat
     for name, days in _affected(spark, f"{batch_path}/counts").items():
         table = spark.read.parquet(tables[name])
         left = table.where(F.col("day").isin(days)).join(listed, column, "left_anti").select(table.columns)
-        rebalanced(left, "day").write.mode("overwrite").partitionBy("day").parquet(f"{batch_path}/left/{name}")
+        rebalanced(left, "day").write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .partitionBy("day").parquet(f"{batch_path}/left/{name}")
         table.limit(0).write.mode("overwrite").parquet(f"{batch_path}/columns/{name}")
     spark.read.schema(REPORT).parquet(f"{batch_path}/counts").write.mode("overwrite").parquet(f"{batch_path}/report")
 

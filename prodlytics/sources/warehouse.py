@@ -109,8 +109,8 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
                     partition_by: str | None = None) -> None:
     """Replace a whole table with ``df``."""
     if partition_by:
-        rebalanced(df, partition_by).write.mode("overwrite").format(fmt) \
-            .partitionBy(partition_by).save(path)
+        rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .format(fmt).partitionBy(partition_by).save(path)
     else:
         df.write.mode("overwrite").format(fmt).save(path)
 

@@ -62,7 +62,7 @@ def _take_in(root: str):
         last_day = batch.agg(F.max("day")).first()[0]
         final = _final(F.lit(last_day)) if last_day else F.lit(False)
         merged_sessions(parts).withColumn("final", final).write.mode("overwrite") \
-            .partitionBy("final").parquet(f"{root}/batch={batch_id}")
+            .option("partitionOverwriteMode", "static").partitionBy("final").parquet(f"{root}/batch={batch_id}")
         made.append(batch_id)
         for old in [b for b in made if b < batch_id - 1]:  # a repeated batch still needs the one before it
             delete_path(spark, f"{root}/batch={old}/final=false")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from prodlytics.plans import devices
 from prodlytics.sources.serving import publish_since_table
-from prodlytics.sources.warehouse import overwrite_partitions, read_table
+from prodlytics.sources.warehouse import overwrite_partitions, overwrite_table, read_table
 
 D1_, D2_, D3_ = date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3)
 
@@ -82,3 +82,16 @@ def test_named_partition_without_rows_is_cleared(spark, scratch):
     replace_named_partitions(both.limit(0), scratch, ["stat_date"], [(D2_,)])
     left = spark.read.parquet(scratch).collect()
     assert [r.stat_date for r in left] == [D1_]
+
+
+def test_replacing_a_table_leaves_no_old_partition(spark, scratch):
+    """Whatever the session says about overwriting partitions."""
+    mode = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(mode)
+    spark.conf.set(mode, "dynamic")
+    try:
+        overwrite_table(rows(spark, [(D1_, 1), (D2_, 2)]), scratch, partition_by="stat_date")
+        overwrite_table(rows(spark, [(D3_, 3)]), scratch, partition_by="stat_date")
+    finally:
+        spark.conf.set(mode, before)
+    assert [r.stat_date for r in read_table(spark, scratch).collect()] == [D3_]
