@@ -21,7 +21,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from prodlytics.plans import devices, funnel, labels, marts, quality, renewal
+from prodlytics.plans import cleaning, devices, funnel, labels, marts, quality, renewal
 from prodlytics.session import build_session
 from prodlytics.sources.tables import load_table
 
@@ -62,6 +62,12 @@ def run(args: argparse.Namespace):
     if args.job == "funnel-report":
         return funnel.funnel_serving_report(spark, args.base_dir, d, args.period or "trailing_week",
                                             args.state_path, args.serving_path)
+    if args.job == "clean-log":
+        if d is None or args.state_path is None:
+            raise SystemExit("--run-date and --state-path (folder of both tables) are required")
+        clean = f"{args.state_path}/clean"
+        cleaning.add_arrival_day(spark, args.base_dir, d, clean, f"{args.state_path}/unusable")
+        return cleaning.read_clean_log(spark, clean).where(F.col("arrival_day") == F.lit(d))
     if args.job == "quality-report":
         return quality.client_log_quality_report(spark, args.base_dir, d, d)
     if args.job == "marts-reload":
@@ -88,7 +94,7 @@ def main(argv: list[str] | None = None) -> None:
                                    "member-activity", "labels",
                                    "label-table", "funnel", "url-funnel", "renewal-cohorts",
                                    "renewal-chain", "funnel-report", "marts-reload",
-                                   "quality-report"])
+                                   "quality-report", "clean-log"])
     p.add_argument("--base-dir", required=True, help="folder of the raw input tables")
     p.add_argument("--run-date", help="run date D, yyyy-MM-dd (default: latest day)")
     p.add_argument("--period", help="period type of the report")

@@ -106,11 +106,12 @@ def kept(df: DataFrame, name: str) -> DataFrame:
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet",
-                    partition_by: str | None = None) -> None:
+                    partition_by: str | list[str] | None = None) -> None:
     """Replace a whole table with ``df``."""
     if partition_by:
-        rebalanced(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static") \
-            .format(fmt).partitionBy(partition_by).save(path)
+        columns = [partition_by] if isinstance(partition_by, str) else partition_by
+        rebalanced(df, *columns).write.mode("overwrite").option("partitionOverwriteMode", "static") \
+            .format(fmt).partitionBy(*columns).save(path)
     else:
         df.write.mode("overwrite").format(fmt).save(path)
 

@@ -89,3 +89,10 @@ def test_funnel_report_keeps_products_and_grains_apart(spark, scratch):
     served = spark.read.parquet(scratch + "/serving").where("date_type = 'day'")
     assert rows and rows == sorted(map(str, spark.read.parquet(scratch + "/day").collect()))
     assert rows == sorted(map(str, served.select(*SERVING_COLUMNS).collect()))
+
+
+def test_one_day_of_the_clean_log_from_the_command_line(spark, scratch):
+    cli.main(["clean-log", "--base-dir", data_dir("odd"), "--run-date", "2024-03-04",
+              "--state-path", scratch + "/log", "--out", scratch + "/day"])
+    day = spark.read.parquet(scratch + "/day")
+    assert day.count() > 0 and {r[0] for r in day.select("arrival_day").distinct().collect()} == {date(2024, 3, 4)}

@@ -9,6 +9,7 @@ from tests.oracle import assert_same, data_dir
 
 MODULES = ["plans.devices", "plans.labels", "plans.funnel", "plans.renewal", "plans.marts",
            "plans.imports", "plans.quality", "plans.usage", "plans.history", "plans.membership", "plans.product_use",
+           "plans.cleaning", "plans.deferral",
            "streaming.jobs", "streaming.sessions"]
 
 
