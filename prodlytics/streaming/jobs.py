@@ -1,8 +1,8 @@
 """Streaming jobs over the client log, the web log, shop orders and subscription orders.
 
-Each ``*_updates`` function builds the streaming aggregation from a stream;
-each job function runs it to catch up with what has arrived (checkpointed)
-and returns the current result.
+Each ``*_updates`` function aggregates the rows of one batch by key; ``STREAMS`` says how
+the results of batches are put together. Each job function catches up with what has
+arrived (checkpointed) and returns the current result.
 """
 
 from __future__ import annotations
@@ -87,14 +87,15 @@ def event_time_updates(log: DataFrame, late_days: int = EVENT_LATE_DAYS) -> Data
     return kept.groupBy(ev.alias("event_day"), "logitem").agg(F.count(F.lit(1)).alias("events"))
 
 
-# Source table, update builder and keys of each streaming job.
+# Source table, aggregation, keys, and how values of several batches are put together.
 STREAMS = {
-    "active_devices": ("client_log", active_device_updates, ["day", "dev_type", "devid"]),
-    "device_state": ("client_log", device_state_updates, ["dev_type", "devid"]),
-    "funnel_views": ("web_log", funnel_view_updates, ["day", "site_type", "devid"]),
-    "order_outcomes": ("web_orders", order_outcome_updates, ["day", "status", "order_no"]),
-    "sub_order_upsert": ("sub_orders", sub_order_updates, ["id"]),
-    "event_time_counts": ("client_log", event_time_updates, ["event_day", "logitem"]),
+    "active_devices": ("client_log", active_device_updates, ["day", "dev_type", "devid"], {"app_version": F.max}),
+    "device_state": ("client_log", device_state_updates, ["dev_type", "devid"],
+                     {"first_active": F.min, "last_active": F.max, "p": F.min, "a": F.max}),
+    "funnel_views": ("web_log", funnel_view_updates, ["day", "site_type", "devid"], {"pn": F.sum, "cn": F.sum}),
+    "order_outcomes": ("web_orders", order_outcome_updates, ["day", "status", "order_no"], {"deliveries": F.sum}),
+    "sub_order_upsert": ("sub_orders", sub_order_updates, ["id"], {"r": F.max}),
+    "event_time_counts": ("client_log", event_time_updates, ["event_day", "logitem"], {"events": F.sum}),
 }
 
 
@@ -107,10 +108,10 @@ def start_stream(spark: SparkSession, base_dir: str, name: str, work_dir: str,
     the same layout the catch-up jobs use, so a job can be switched between scheduled
     catch-up runs and continuous running.
     """
-    table, build, keys = STREAMS[name]
-    updates = build(stream_table(spark, base_dir, table, max_files_per_trigger))
-    return start_upsert(updates, f"{work_dir}/state", f"{work_dir}/checkpoint", keys,
-                        available_now, processing_time, name=f"prodlytics_{name}")
+    table, aggregate, keys, merge = STREAMS[name]
+    return start_upsert(stream_table(spark, base_dir, table, max_files_per_trigger), f"{work_dir}/state",
+                        f"{work_dir}/checkpoint", keys, available_now, processing_time,
+                        f"prodlytics_{name}", aggregate, merge)
 
 
 def _caught_up(spark: SparkSession, base_dir: str, name: str, work_dir: str | None,
@@ -118,7 +119,7 @@ def _caught_up(spark: SparkSession, base_dir: str, name: str, work_dir: str | No
     """Process every row that has arrived for job ``name``; returns its current table."""
     root = work_dir or work_path(spark, f"stream_{name}")
     start_stream(spark, base_dir, name, root, None, max_files_per_trigger, True).awaitTermination()
-    return current_rows(spark, f"{root}/state", T.StructType.fromDDL(schema), STREAMS[name][2])
+    return current_rows(spark, f"{root}/state", T.StructType.fromDDL(schema), *STREAMS[name][2:])
 
 
 def streaming_active_devices(spark: SparkSession, base_dir: str, work_dir: str | None = None,

@@ -80,6 +80,29 @@ def test_a_batch_writes_only_its_own_rows(spark, scratch, monkeypatch):
     assert stored() == want | {k: 4 if k < 10 else 3 for k in range(4000)}
 
 
+def test_counts_of_batches_add_up_once(spark, scratch, monkeypatch):
+    monkeypatch.setattr(upsert, "LEAST_CHANGES", 30)
+    schema, sums = T.StructType.fromDDL("k long, n long"), {"n": F.sum}
+    count = lambda rows: rows.groupBy("k").agg(F.count("*").alias("n"))
+    batch = lambda keys: spark.range(keys * 10).select((F.col("id") % keys).alias("k"))
+    stored = lambda: {r.k: r.n for r in current_rows(spark, scratch, schema, ["k"], sums).collect()}
+    write = upsert._merge_batch(scratch, ["k"], lambda spark: "feed", count, sums)
+    for number, keys in enumerate([20, 5, 5, 20]):
+        write(batch(keys), number)
+        write(batch(keys), number)  # repeated, as after a stop
+    assert any(f.startswith("table=") for f in upsert.child_folders(spark, scratch))
+    assert stored() == {k: 40 if k < 5 else 20 for k in range(20)}
+    again = upsert._merge_batch(scratch, ["k"], lambda spark: "feed read again", count, sums)
+    for number in range(2):
+        again(batch(3), number)
+    assert stored() == {k: 20 if k < 3 else 40 if k < 5 else 20 for k in range(20)}
+
+
+def test_streams_keep_no_state_of_their_own(spark, scratch):
+    jobs.streaming_funnel_views(spark, data_dir("sf0.001"), scratch)
+    assert "state" not in upsert.child_folders(spark, f"{scratch}/checkpoint")
+
+
 def test_continuous_run_then_catch_up_share_state(spark, scratch):
     base = data_dir("odd")
     rows = load_table(spark, base, "web_orders")
