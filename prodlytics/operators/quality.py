@@ -15,9 +15,9 @@ def client_log_quality(log: DataFrame, late_window_days: int = 30) -> DataFrame:
     """Per-day counts of repeats, missing ids, late and wrong-clock rows, and the share of
     the busiest device.
 
-    The log is reduced once to distinct rows with their multiplicity (maps are
-    compared as sorted key-value arrays); every measure is then derived from
-    that reduction, so the raw rows are scanned and shuffled once.
+    The log is reduced to distinct rows with their multiplicity (maps are compared as sorted
+    key-value arrays), from which all measures but the last follow. The busiest device is
+    counted in a scan of its own that reads two columns and shuffles one row per task and device.
     """
     cols = [c for c in log.columns if c != "params"]
     rows = log.select(*cols, F.array_sort(F.map_entries("params")).alias("params_kv"))
@@ -34,8 +34,8 @@ def client_log_quality(log: DataFrame, late_window_days: int = 30) -> DataFrame:
         F.sum(F.when(F.col("log_time").isNull() | (lag < 0) | (lag > late_window_days), n)
               .otherwise(0)).alias("bad_clock_rows"),
         F.sum(F.when(F.col("logitem") == "app_launch", n).otherwise(0)).alias("launch_rows"))
-    hot = (distinct_rows.where(F.col("devid").isNotNull())
-           .groupBy("day", "devid").agg(F.sum(n).alias("dn"))
+    hot = (log.where(F.col("devid").isNotNull())
+           .groupBy("day", "devid").agg(F.count(F.lit(1)).alias("dn"))
            .groupBy("day").agg(F.max("dn").alias("hot")))
     return (per_day.join(hot, "day", "left")
             .select("day", *[F.col(c).cast("long").alias(c) for c in QUALITY_COLUMNS[1:8]],
