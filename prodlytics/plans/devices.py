@@ -267,15 +267,16 @@ def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def create_bucketed_state_table(spark: SparkSession, name: str, path: str,
-                                buckets: int = 64) -> None:
+                                buckets: int | None = None) -> None:
     """Create the device-state catalog table partitioned by day and bucketed by device key.
 
     Every day's partition is stored in ``buckets`` hash buckets of
     ``(dev_type, devid)``, so the daily merge reads the previous state already
     distributed by key: only the day's launches are shuffled, never the whole
-    installed base. Choose ``buckets`` so one bucket of a partition is around
-    128-512 MB.
+    installed base. Spark only keeps that distribution if there are at least as many buckets
+    as shuffle partitions, which is the default. More suit a state of over 512 MB a bucket.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in STATE_SCHEMA.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet PARTITIONED BY (day) "
               f"CLUSTERED BY (dev_type, devid) SORTED BY (dev_type, devid) "
@@ -331,7 +332,7 @@ def advance_bucketed_state(spark: SparkSession, base_dir: str, run_date: date,
 
 def device_state_daily_bucketed(spark: SparkSession, base_dir: str,
                                 run_date: date | None = None, table: str | None = None,
-                                buckets: int = 8) -> DataFrame:
+                                buckets: int | None = None) -> DataFrame:
     """Advance device state to D over a bucketed state table (started and seeded at D-1
     when no table is given)."""
     d = _run_date(spark, base_dir, run_date)
