@@ -16,12 +16,14 @@ def client_log_quality(log: DataFrame, late_window_days: int = 30) -> DataFrame:
     the busiest device.
 
     The log is reduced to distinct rows with their multiplicity (maps are compared as sorted
-    key-value arrays), from which all measures but the last follow. The busiest device is
+    key-value arrays), from which all measures but the last follow. Whole rows hardly repeat
+    within a task of the scan, so they are exchanged first and counted then: a task holds the
+    rows of one shuffle partition, not those of a split of the log. The busiest device is
     counted in a scan of its own that reads two columns and shuffles one row per task and device.
     """
     cols = [c for c in log.columns if c != "params"]
     rows = log.select(*cols, F.array_sort(F.map_entries("params")).alias("params_kv"))
-    distinct_rows = rows.groupBy(*cols, "params_kv").agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = rows.repartition(*cols, "params_kv").groupBy(*cols, "params_kv").agg(F.count(F.lit(1)).alias("n"))
     ev = timestamp_utc_day("log_time")
     lag = F.datediff(F.col("day"), ev)
     n = F.col("n")

@@ -2,7 +2,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from prodlytics.operators.quality import duration_quantiles
+from prodlytics.operators.quality import client_log_quality, duration_quantiles
 from prodlytics.plans import funnel
 from tests.oracle import data_dir
 
@@ -41,3 +41,11 @@ def test_approx_visitors_within_tolerance(spark):
     errs = [abs(r.visitors - r.exact) / max(r.exact, 1) for r in rows]
     assert all(r.views == r.rows for r in rows)
     assert max(errs) <= 0.15 and sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
+
+
+def test_whole_log_rows_are_exchanged_before_they_are_counted(spark):
+    from prodlytics.sources.tables import load_table
+    report = client_log_quality(load_table(spark, data_dir("odd"), "client_log"))
+    plan = report._jdf.queryExecution().executedPlan().toString().splitlines()
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning" in line and "params_kv" in line]
+    assert len(below) == 1 and "Aggregate" not in below[0]
