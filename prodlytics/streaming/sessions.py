@@ -24,23 +24,34 @@ SESSION = "dev_type string, devid string, session_start timestamp, session_end t
 
 
 def session_events(log: DataFrame) -> DataFrame:
-    """Single events as sessions without length; events of one moment are counted together."""
+    """Single events as sessions without length."""
     at = F.col("log_time")
     return (log.where(F.col("devid").isNotNull() & (F.col("devid") != SHARED_DEVICE) & at.isNotNull()
                       & timestamp_utc_day(at).between(F.date_sub("day", LATE_DAYS), F.col("day")))
-            .groupBy(dev_type().alias("dev_type"), "devid", at.alias("session_start"), at.alias("session_end"))
-            .agg(F.count("*").alias("events")))
+            .select(dev_type().alias("dev_type"), "devid", at.alias("session_start"), at.alias("session_end"),
+                    F.lit(1).cast("long").alias("events")))
 
 
 def merged_sessions(parts: DataFrame) -> DataFrame:
-    """Sessions from parts of sessions: those of a device with no longer pause between them are one."""
+    """Sessions from parts of sessions: those of a device with no longer pause between them are one.
+
+    Parts are exchanged and sorted once. Each session is its first part, which knows what came
+    before it; what the next session's first part knows beyond that is the session's own.
+    """
     w = Window.partitionBy("dev_type", "devid").orderBy("session_start", "session_end")
-    reached = F.max("session_end").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    pause = F.unix_micros("session_start") - F.unix_micros(reached)
-    numbered = parts.withColumn("new", F.when(pause <= PAUSE, 0).otherwise(1)).withColumn("number", F.sum("new").over(w))
-    return numbered.groupBy("dev_type", "devid", "number").agg(
-        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
-        F.sum("events").alias("events")).drop("number")
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    device = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    known = parts.select(
+        "dev_type", "devid", "session_start", "session_end",
+        F.max("session_end").over(before).alias("reached"),
+        F.coalesce(F.sum("events").over(before), F.lit(0)).alias("counted"),
+        F.max("session_end").over(device).alias("last_end"), F.sum("events").over(device).alias("all_events"))
+    pause = F.unix_micros("session_start") - F.unix_micros("reached")
+    first = known.where(F.col("reached").isNull() | (pause > PAUSE))
+    return first.select(
+        "dev_type", "devid", "session_start",
+        F.coalesce(F.lead("reached").over(w), "last_end").alias("session_end"),
+        (F.coalesce(F.lead("counted").over(w), "all_events") - F.col("counted")).alias("events"))
 
 
 def _final(last_day: Column) -> Column:

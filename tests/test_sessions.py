@@ -73,3 +73,10 @@ def test_late_event_joins_two_sessions(spark, scratch):
     write(rows(200).limit(0), 2)
     assert found() == [(at(0), at(61), 5)]
     assert sessions.current_sessions(spark, f"{scratch}/none").collect() == []
+
+
+def test_events_are_exchanged_and_sorted_once(spark):
+    log = load_table(spark, data_dir("odd"), "client_log")
+    plan = sessions.merged_sessions(sessions.session_events(log))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == plan.count("Sort [") == 1
+    assert "Aggregate" not in plan
