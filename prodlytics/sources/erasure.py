@@ -9,15 +9,17 @@ replacing goes on from the copies, which hold every row that must stay.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prodlytics.sources.warehouse import (
-    mark_finished, overwrite_partition, partition_path, path_exists, rebalanced,
-)
+from prodlytics.sources.warehouse import mark_finished, overwrite_partition, partition_path, path_exists
 
+AT_ONCE = 16  # partitions that are written at the same time
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"  # folder of the rows without a day
 REPORT = "source string, day date, removed_rows long, kept_rows long"
 
 
@@ -32,20 +34,42 @@ def partition_counts(table: DataFrame, accounts: DataFrame, source: str, column:
 
 
 def _stage(spark: SparkSession, tables: dict[str, str], accounts: DataFrame, batch_path: str, column: str) -> None:
-    """Write what is left of the affected partitions, then the report."""
-    counts = reduce(DataFrame.union, [partition_counts(spark.read.parquet(path), accounts, name, column)
-                                      for name, path in tables.items()])
-    counts.write.mode("overwrite").parquet(f"{batch_path}/counts")
-    listed = accounts.select(column).distinct()
-    for name, days in _affected(spark, f"{batch_path}/counts").items():
-        table = spark.read.parquet(tables[name])
-        left = table.where(F.col("day").isin(days)).join(listed, column, "left_anti").select(table.columns)
-        rebalanced(left, "day").write.mode("overwrite").option("partitionOverwriteMode", "static") \
-            .partitionBy("day").parquet(f"{batch_path}/left/{name}")
-        table.limit(0).write.mode("overwrite").parquet(f"{batch_path}/columns/{name}")
+    """Write what is left of the affected partitions, then the report.
+
+    The list is computed once and its size is known before the tables are read, so that they
+    are not exchanged by account when it is short enough to be sent to every task.
+    """
+    listed = accounts.select(column).distinct().persist()
+    try:
+        listed.count()
+        counts = reduce(DataFrame.union, [partition_counts(spark.read.parquet(path), listed, name, column)
+                                          for name, path in tables.items()])
+        counts.write.mode("overwrite").parquet(f"{batch_path}/counts")
+        for name, days in _affected(spark, f"{batch_path}/counts").items():
+            _rewrite(spark, tables[name], f"{batch_path}/left/{name}", days,
+                     lambda rows: rows.join(listed, column, "left_anti").select(rows.columns))
+    finally:
+        listed.unpersist()
     spark.read.schema(REPORT).parquet(f"{batch_path}/counts").write.mode("overwrite").parquet(f"{batch_path}/report")
 
 
+def _rewrite(spark: SparkSession, source: str, target: str, days: list,
+             change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Replace partitions ``days`` of ``target`` by those of ``source``, changed by ``change``.
+
+    Rows already lie in files of their day, so each partition is read and written by itself,
+    several at a time, without redistributing or sorting whole rows.
+    """
+    schema = spark.read.parquet(source).drop("day").schema
+
+    def write(day) -> None:
+        value = NO_DAY if day is None else day
+        rows = spark.read.schema(schema).parquet(partition_path(source, "day", value))
+        overwrite_partition(change(rows), target, "day", value)
+    with ThreadPoolExecutor(AT_ONCE) as pool:
+        list(pool.map(write, days))
+
+
 def _affected(spark: SparkSession, report_path: str) -> dict[str, list]:
     """Days of each source from which rows go: at most one entry per stored partition."""
     out: dict[str, list] = {}
@@ -55,17 +79,8 @@ def _affected(spark: SparkSession, report_path: str) -> dict[str, list]:
 
 
 def _replace(spark: SparkSession, path: str, batch_path: str, name: str, days: list) -> None:
-    """Replace partitions ``days`` of the table at ``path`` by their copies, all in one job."""
-    left, columns = f"{batch_path}/left/{name}", spark.read.parquet(f"{batch_path}/columns/{name}")
-    present = [d for d in days if path_exists(spark, partition_path(left, "day", d))]
-    if present:
-        rebalanced(spark.read.schema(columns.schema).parquet(left), "day").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-    for d in days:
-        if d in present:
-            mark_finished(spark, partition_path(path, "day", d))
-        else:  # nothing is left of this day
-            overwrite_partition(columns, path, "day", d)
+    """Replace partitions ``days`` of the table at ``path`` by their copies."""
+    _rewrite(spark, f"{batch_path}/left/{name}", path, days)
 
 
 def erase_accounts(spark: SparkSession, tables: dict[str, str], accounts: DataFrame, batch_path: str,

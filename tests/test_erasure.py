@@ -43,7 +43,7 @@ def test_only_listed_accounts_go(spark, scratch):
     assert rows_of(spark, tables["a"]) == left
 
 
-@pytest.mark.parametrize("stop_at", ["staging", "second table", "between partitions"])
+@pytest.mark.parametrize("stop_at", ["staging", "second table", "between partitions", "last mark"])
 def test_stopped_runs_are_finished_by_the_next(spark, scratch, monkeypatch, stop_at):
     tables, before = stored(spark, scratch)
     listed = spark.createDataFrame([("7",)], "wsid string")
@@ -56,9 +56,10 @@ def test_stopped_runs_are_finished_by_the_next(spark, scratch, monkeypatch, stop
                 raise KeyboardInterrupt
             return real(*args)
         return run
-    # mark_finished runs after a day's rows are in place, before the emptied day is written.
+    # The copies of four partitions are written before the first partition is replaced;
+    # mark_finished runs when all partitions are in place.
     target, after = {"staging": ("_affected", 0), "second table": ("_replace", 1),
-                     "between partitions": ("mark_finished", 0)}[stop_at]
+                     "between partitions": ("overwrite_partition", 5), "last mark": ("mark_finished", 0)}[stop_at]
     with monkeypatch.context() as m:
         m.setattr(erasure, target, stopping(getattr(erasure, target), after))
         with pytest.raises(KeyboardInterrupt):
@@ -69,3 +70,25 @@ def test_stopped_runs_are_finished_by_the_next(spark, scratch, monkeypatch, stop
     assert report.agg(F.sum("removed_rows")).first()[0] == 12
     left = [r for r in before if "'7'" not in r]
     assert rows_of(spark, tables["a"]) == left == rows_of(spark, tables["b"])
+
+
+def test_partitions_are_rewritten_without_a_shuffle(spark, scratch, monkeypatch):
+    tables, _ = stored(spark, scratch)
+    plans, real = [], erasure.overwrite_partition
+
+    def recorded(df, *args):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return real(df, *args)
+    monkeypatch.setattr(erasure, "overwrite_partition", recorded)
+    listed = spark.createDataFrame([("7",)], "wsid string").repartition(2)
+    erasure.erase_accounts(spark, tables, listed, f"{scratch}/one")
+    assert len(plans) == 8  # two days of two tables, each copied and replaced
+    assert sum("BroadcastHashJoin" in p for p in plans) == 4 and not any("SortMergeJoin" in p for p in plans)
+
+
+def test_rows_without_a_day_are_erased(spark, scratch):
+    rows = [(None, "7", 1), (None, "8", 2), (DAYS[0], "7", 3)]
+    overwrite_table(spark.createDataFrame(rows, "day date, wsid string, n int"), f"{scratch}/a", partition_by="day")
+    listed = spark.createDataFrame([("7",)], "wsid string")
+    erasure.erase_accounts(spark, {"a": f"{scratch}/a"}, listed, f"{scratch}/one")
+    assert rows_of(spark, f"{scratch}/a") == ["(None, '8', 2)"]
