@@ -2,34 +2,43 @@
 
 Byte-level vocabularies never join what stands before a single space or line feed and the
 word after it, nor a word's letters and the marks that close it. Texts are cut there, and
-the library encodes each distinct piece of a block once.
+a worker has the library encode a piece once, as long as it remembers it.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right
 from functools import cached_property
 
 import numpy as np
-import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import CharDelimiterSplit
 
 from prodlytics.llm import arrow_text as at
 
-CACHED_PIECES = 400_000  # pieces that a worker remembers
+SLOT_BITS = 21  # a worker remembers up to 2^21 pieces, in 32 MB
+CACHED_IDS = 1 << 23  # ids of remembered pieces, in another 32 MB
+LONGEST = 64  # bytes of a remembered piece; fingerprints of longer texts can be made to agree
 JOINED_BYTES = 200_000
 
-_GAP = np.zeros(256, bool)
-_GAP[[0x20, 0x0A]] = True
-_LETTER = np.zeros(256, bool)
-_LETTER[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = True
-_MARK = np.zeros(256, bool)  # ASCII marks without the apostrophe, which can belong to a word's end
-_MARK[[*range(0x21, 0x27), *range(0x28, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] = True
+# What a byte can be, as bits.
+_GAP, _AFTER_GAP, _LETTER, _MARK = 1, 2, 4, 8
+_KINDS = np.full(256, _AFTER_GAP, np.uint8)
+_KINDS[:0x21] = 0
+_KINDS[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = 0  # the last four also begin white space
+_KINDS[[0x20, 0x0A]] |= _GAP
+_KINDS[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] |= _LETTER
+# ASCII marks without the apostrophe, which can belong to a word's end.
+_KINDS[[*range(0x21, 0x27), *range(0x28, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x7F)]] |= _MARK
 
-# Bytes that can begin a character other than white space after a gap.
-_AFTER_SPACE = np.ones(256, bool)
-_AFTER_SPACE[:0x21] = False
-_AFTER_SPACE[[0x7F, 0xC2, 0xE1, 0xE2, 0xE3]] = False  # the last four also begin white space
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
+
+
+def gather(values: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """``values[start:start + size]`` of every span, one after the other."""
+    ends = np.cumsum(size)
+    return values[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
 class PieceEncoder:
@@ -37,6 +46,7 @@ class PieceEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer_json = tokenizer_json
+        self.n_ids = CACHED_IDS  # the first block makes the tables
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -44,6 +54,13 @@ class PieceEncoder:
         made.encode_special_tokens = True  # their names in a text are ordinary text
         return made
 
+    @cached_property
+    def word_tokenizer(self) -> Tokenizer:
+        """The same vocabulary for words that are already cut and written in its letters."""
+        made = Tokenizer(self.tokenizer.model)
+        made.pre_tokenizer = CharDelimiterSplit("\n")
+        return made
+
     @cached_property
     def token_bytes(self) -> np.ndarray:
         """Bytes of each token: its name has one letter for each."""
@@ -53,60 +70,80 @@ class PieceEncoder:
             out[number] = len(name)
         return out
 
-    @cached_property
-    def cache(self) -> dict[int, bytes]:
-        return {}
-
-    def _ids(self, text: bytes) -> np.ndarray:
-        made = self.tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
-        return np.array(made[0].ids, np.uint32)
-
-    def _learn(self, keys: list[int], pieces: list[bytes]) -> None:
-        """Encode new pieces, those that begin with a gap many at a time."""
-        size = np.array([len(p) for p in pieces])
-        ends = np.cumsum(size)
-        data = np.frombuffer(b"".join(pieces), np.uint8)
-        begin = ends - size
-        # Such a piece is encoded alike after any other.
-        joins = (size > 1) & _GAP[data[begin]] & _AFTER_SPACE[data[np.minimum(begin + 1, ends - 1)]]
-        alone = np.append(np.flatnonzero(~joins), len(pieces)).tolist()
-        i = 0
-        while i < len(pieces):
-            j = int(np.searchsorted(ends, begin[i] + JOINED_BYTES, "right"))
-            j = max(i + 1, min(j, alone[bisect_right(alone, i)]))
-            ids = self._ids(data[begin[i]:ends[j - 1]].tobytes())
-            last = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends[i:j] - begin[i], "left") + 1
-            raw, start = ids.tobytes(), 0
-            for key, end in zip(keys[i:j], (last * 4).tolist()):
-                self.cache[key] = raw[start:end]
-                start = end
+    def _forget(self) -> None:
+        """Start with no remembered pieces: by slot a fingerprint, where its ids begin, how many."""
+        self.keys = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.starts = np.zeros(1 << SLOT_BITS, np.uint32)
+        self.counts = np.zeros(1 << SLOT_BITS, np.uint32)
+        self.ids, self.n_ids = np.zeros(1 << 16, np.uint32), 0
+
+    def _library_ids(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, one after the other, and the ids of each."""
+        kinds = _kinds(gather(data, begin, size))
+        first = np.cumsum(size) - size
+        # A piece that begins with a gap is encoded alike after any other, so many go at a time.
+        joins = (size > 1) & (kinds[first] & _GAP > 0) & (kinds[np.minimum(first + 1, len(kinds) - 1)] & _AFTER_GAP > 0)
+        letters = np.add.reduceat(kinds & _LETTER, first, dtype=np.int64) // _LETTER
+        word = joins & (data[begin] == 0x20) & (letters == size - 1) & (self.tokenizer.normalizer is None)
+        order = np.argsort(np.where(word, 0, np.where(joins, 1, 2)), kind="stable")
+        ends = np.cumsum(size[order])
+        text = gather(data, begin[order], size[order]).tobytes()
+        words, joined = int(word.sum()), int(joins.sum())
+        parts, i = [], 0
+        while i < len(order):
+            done = int(ends[i - 1]) if i else 0
+            stop = words if i < words else joined if i < joined else i + 1
+            j = max(i + 1, min(stop, int(np.searchsorted(ends, done + JOINED_BYTES, "right"))))
+            piece, tokenizer = text[done:ends[j - 1]].decode(), self.tokenizer
+            if i < words:  # the vocabulary writes a space as this letter
+                piece, tokenizer = piece.replace(" ", "\n\u0120"), self.word_tokenizer
+            parts.append(np.array(tokenizer.encode_batch_fast([piece], add_special_tokens=False)[0].ids, np.uint32))
             i = j
+        ids = np.concatenate(parts)
+        stops = np.searchsorted(np.cumsum(self.token_bytes[ids]), ends, "left") + 1
+        counts = np.diff(stops, prepend=0)
+        back = np.argsort(order)
+        return gather(ids, (stops - counts)[back], counts[back]), counts[back]
+
+    def _learn(self, data: np.ndarray, begin: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Encode new pieces. Returns where in ``self.ids`` theirs begin, and how many they are."""
+        ids, counts = self._library_ids(data, begin, size)
+        start, self.n_ids = self.n_ids, self.n_ids + len(ids)
+        if self.n_ids > len(self.ids):
+            self.ids = np.append(self.ids[:start], np.zeros(max(start, len(ids)) * 2, np.uint32))
+        self.ids[start:self.n_ids] = ids
+        return start + np.cumsum(counts) - counts, counts
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a block, one after the other, and the ids of each text."""
         cut = np.zeros(len(data) + 1, bool)
         if len(data) > 1:
-            cut[:-2] = _GAP[data[:-1]] & _AFTER_SPACE[data[1:]]
-            closes = _LETTER[data[:-1]] & _MARK[data[1:]]
-            closes[:-1] &= ~_LETTER[data[2:]]
-            cut[1:-1] |= closes
+            kinds = _kinds(data)
+            here, after = kinds[:-1], kinds[1:]
+            cut[:-2] = here & (after >> 1) & _GAP
+            closes = (here << 1) & after & _MARK
+            closes[:-1] &= ~(kinds[2:] << 1)
+            cut[1:-1] |= closes > 0
             cut[offsets[1:] - 1] = False  # white space that ends a text stays whole
         cut[offsets] = True
         begin = np.flatnonzero(cut[:-1])
         if not len(begin):
             return np.zeros(0, np.uint32), np.zeros(len(offsets) - 1, np.int64)
+        if self.n_ids >= CACHED_IDS:
+            self._forget()
         end = np.append(begin[1:], len(data))
-        keys, first, which = np.unique(at.span_fingerprints(data, begin, end, exact=True),
-                                       return_index=True, return_inverse=True)
-        keys = keys.tolist()
-        if len(self.cache) > CACHED_PIECES:
-            self.cache.clear()
-        new = [k for k, key in enumerate(keys) if key not in self.cache]
-        if new:
-            raw, where = data.tobytes(), first[new]
-            self._learn([keys[k] for k in new],
-                        [raw[b:e] for b, e in zip(begin[where].tolist(), end[where].tolist())])
-        known = pa.array([self.cache[key] for key in keys], pa.binary())
-        ids, ends = at.text_buffer(known.take(pa.array(which)))
-        total = ends[np.searchsorted(begin, offsets)] // 4
-        return ids.view(np.uint32), np.diff(total)
+        keys = at.span_fingerprints(data, begin, end, exact=True)
+        slot = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        start, count = self.starts[slot].astype(np.int64), self.counts[slot].astype(np.int64)
+        long = end - begin > LONGEST
+        new = np.flatnonzero((self.keys[slot] != keys) & ~long)
+        if len(new):
+            _, first, which = np.unique(keys[new], return_index=True, return_inverse=True)
+            once = new[first]
+            at_ids, n = self._learn(data, begin[once], end[once] - begin[once])
+            start[new], count[new] = at_ids[which], n[which]
+            self.keys[slot[once]], self.starts[slot[once]], self.counts[slot[once]] = keys[once], at_ids, n
+        if long.any():
+            start[long], count[long] = self._learn(data, begin[long], (end - begin)[long])
+        total = np.append(0, np.cumsum(count))
+        return gather(self.ids, start, count), np.diff(total[np.searchsorted(begin, offsets)])

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from prodlytics.llm import arrow_text as at
-from prodlytics.llm.library_tokens import PieceEncoder
+from prodlytics.llm.library_tokens import PieceEncoder, gather
 from prodlytics.session import work_path
 from prodlytics.sources.tables import table_path
 
@@ -52,32 +52,34 @@ def compress(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     last = np.zeros(len(ids), bool)
     last[np.cumsum(sizes)[sizes > 0] - 1] = True
     for _ in range(ROUNDS if room > 0 else 0):
-        pair = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
-        pair[last[:-1]] = np.uint64(2**64 - 1)
-        ordered = np.sort(pair)
-        start = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(pair) else np.zeros(0, int)
-        count = np.diff(np.append(start, len(ordered)))
-        often = (count >= LEAST) & (ordered[start] != np.uint64(2**64 - 1))
-        keys, count = ordered[start][often], count[often]
+        pair = symbols[:-1] << np.uint32(16) | symbols[1:]
+        within = ~last[:-1]
+        ordered = np.sort(pair[within])
+        # A frequent pair still stands LEAST - 1 places after its first one.
+        often = ordered[LEAST - 1:] == ordered[:max(0, len(ordered) - LEAST + 1)]
+        often[1:] &= ordered[1:len(often)] != ordered[:max(0, len(often) - 1)]
+        keys = ordered[:len(often)][often]
+        count = np.searchsorted(ordered, keys, "right") - np.searchsorted(ordered, keys)
         keys = keys[np.argsort(-count, kind="stable")[:min(RULES, room - len(rules))]]
         if not len(keys):
             break
         # Of pairs that share a slot the most frequent has it; the others wait for a later round.
-        slot = lambda k: (k * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
-        table = np.full(1 << 16, -1, np.int64)
-        table[slot(keys)[::-1]] = np.arange(len(keys))[::-1]
-        rule = table[slot(pair)]
-        here = np.flatnonzero((rule >= 0) & (keys[rule] == pair))
+        slot = lambda k: (k * np.uint32(0x9E3779B1)) >> np.uint32(16)
+        # An empty slot names a pair that belongs to another one, so nothing matches there.
+        table, owner = np.zeros(1 << 16, np.int64), np.full(1 << 16, keys[0])
+        table[slot(keys)[::-1]], owner[slot(keys)[::-1]] = np.arange(len(keys))[::-1], keys[::-1]
+        at_slot = slot(pair)
+        here = np.flatnonzero((owner[at_slot] == pair) & within)
         # In a row of overlapping pairs every second one is replaced.
         begins = np.append(True, np.diff(here) != 1)
         row = here[begins][np.cumsum(begins) - 1] if len(here) else here
-        here = here[(here - row) % 2 == 0]
-        symbols[here] = new + rule[here]
+        here = here[(here - row) & 1 == 0]
+        symbols[here] = new + table[at_slot[here]]
         keep = np.ones(len(symbols), bool)
         keep[here + 1] = False
         last[here] = last[here + 1]
         symbols, last = symbols[keep], last[keep]
-        rules += np.column_stack([keys >> np.uint64(32), keys & np.uint64(0xFFFFFFFF)]).tolist()
+        rules += np.column_stack([keys >> np.uint32(16), keys & np.uint32(0xFFFF)]).tolist()
         new = top + len(rules)
     left = np.zeros(len(sizes), np.int64)
     left[sizes > 0] = np.diff(np.append(-1, np.flatnonzero(last)))
@@ -166,8 +168,8 @@ def _read_shard(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarr
 def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None) -> DataFrame:
     """``doc_id``, ``start`` (ids of all documents before it) and ``ids`` from token files.
 
-    ``doc_ids`` picks documents: only shards that can hold them are read, and only their
-    own symbols are expanded. ``ids`` are little-endian unsigned 32-bit integers.
+    ``doc_ids`` picks documents: only shards that can hold them are read, and of their
+    symbols only the documents' own are turned into ids. ``ids`` are little-endian unsigned 32-bit integers.
     """
     shards = spark.read.parquet(path)
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -184,9 +186,10 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
                 row = {c: batch.column(c)[i].as_py() for c in batch.schema.names}
                 symbols, left, rules, lengths, first = _read_shard(row)
                 ends = np.cumsum(left)
-                size = np.ones(len(symbols), np.int64)
-                size[symbols >= first] = lengths[symbols[symbols >= first] - first]
-                start = np.append(0, np.cumsum(size))[np.append(0, ends)] + row["first_token"]
+                length = np.append(np.ones(first, np.int64), lengths)
+                expanded = expand(np.arange(len(length)), rules, lengths, first)
+                place = np.cumsum(length) - length
+                start = np.append(0, np.cumsum(length[symbols]))[np.append(0, ends)] + row["first_token"]
                 names = row["doc_ids"]
                 chosen = [k for k, d in enumerate(names) if wanted is None or d in wanted]
                 for j in range(0, len(chosen), at.BATCH_ROWS):
@@ -195,7 +198,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: list[int] | None = None
                     n = np.array([start[k + 1] - start[k] for k in some])
                     ids = pa.Array.from_buffers(pa.large_binary(), len(some), [
                         None, pa.py_buffer(np.append(0, np.cumsum(n)) * 4),
-                        pa.py_buffer(expand(own, rules, lengths, first))])
+                        pa.py_buffer(gather(expanded, place[own], length[own]))])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["part"]] * len(some), pa.int32()), pa.array([names[k] for k in some], pa.int64()),
                          pa.array(start[some]), ids.cast(pa.binary())], ["part", "doc_id", "at", "ids"])
